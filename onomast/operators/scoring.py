@@ -103,9 +103,9 @@ def dictionary_lookup(keys: DataFrame, dictionary: DataFrame, settings: Settings
     )
 
 
-def needs_model(min_confidence: Column | float = DEFAULT.min_confidence) -> Column:
+def needs_model(min_confidence: Column | float = DEFAULT.min_confidence, key: str = "name_key") -> Column:
     """Rows whose answer uses the model: a non-empty key without a strong entry."""
-    return (F.col("name_key") != "") & (match_kind(min_confidence) != "strong")
+    return (F.col(key) != "") & (match_kind(min_confidence) != "strong")
 
 
 def route_columns(
@@ -162,7 +162,7 @@ def predict_keys(
     """
     model = model or HashModel()
     j = join_entries(df, dictionary, key)
-    j = model.score(j, key=key, needed=needs_model(settings.min_confidence))
+    j = model.score(j, key=key, needed=needs_model(settings.min_confidence, key))
     return j.withColumns(route_columns(key, settings)).drop("model_male", "model_female", "model_both")
 
 

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from onomast.functions import text as T
 from onomast.functions.decisions import decide_label as decide_rule
-from onomast.functions.decisions import hash_probabilities
+from onomast.functions.decisions import argmax_label, hash_probabilities
 from onomast.operators import dictionary as D
 from onomast.operators import evaluation as E
 from onomast.operators import evidence as V
+from onomast.operators import features as FT
+from onomast.operators import model as M
+from onomast.operators import sampling as SP
 from onomast.operators import scoring as S
+from onomast.plans import training as TR
+from onomast.plans.bundle import load_bundle, save_bundle
 from onomast.session import new_run_dir, read_table, write_table
 from onomast.settings import DEFAULT, Settings
 from onomast.sources import files as FL
@@ -386,3 +391,203 @@ def honest_hybrid_evaluation(spark: SparkSession, data_dir: str, settings: Setti
     """Hybrid metrics on names the dictionary has never seen."""
     evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings)
     return E.honest_hybrid_evaluation(evaluation, _dictionary(spark, data_dir, settings), S.HashModel(), settings)
+
+
+# ---------------------------------------------------------------------------
+# Enrichment of a user table through a saved bundle
+
+
+def _enrich_through_bundle(
+    spark: SparkSession, data_dir: str, model, settings: Settings, job: str, dictionary: DataFrame | None = None
+) -> DataFrame:
+    if dictionary is None:
+        dictionary = _dictionary(spark, data_dir, settings)
+    run = new_run_dir(spark, job)
+    save_bundle(spark, f"{run}/bundle", dictionary, model, settings)
+    bundle = load_bundle(spark, f"{run}/bundle")
+    records = _read(spark, data_dir, "contact_records")
+    enriched = S.enrich(records, "full_name", bundle.dictionary, bundle.model, bundle.settings)
+    enriched = write_table(enriched, f"{run}/contact_records_enriched")
+    write_csv(enriched, f"{run}/contact_records_with_gender")
+    return enriched
+
+
+def enrich_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every user record with the seven prediction columns, exported as CSV.
+
+    The dictionary and the hash stand-in model are saved as a bundle and
+    loaded back before scoring, as a separate scoring run would.
+    """
+    return _enrich_through_bundle(spark, data_dir, S.HashModel(), settings, "enrich_table")
+
+
+def csv_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The enriched user table written as headed UTF-8 CSV with a byte-order mark; returns the files read back."""
+    dictionary = _dictionary(spark, data_dir, settings)
+    enriched = S.enrich(_read(spark, data_dir, "contact_records"), "full_name", dictionary, S.HashModel(), settings)
+    path = write_csv(enriched, f"{new_run_dir(spark, 'csv_export')}/contact_records_with_gender")
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+
+
+# ---------------------------------------------------------------------------
+# Features and the fallback model
+
+
+def char_ngrams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every character n-gram of each dictionary key."""
+    keys = _dictionary_lazy(spark, data_dir, settings).select("name_key")
+    return keys.select("name_key", FT.char_ngrams(F.col("name_key"), settings.ngram_min, settings.ngram_max).alias("grams"))
+
+
+def ngram_vocabulary(spark: SparkSession, data_dir: str, max_features: int = 2000) -> DataFrame:
+    """The n-gram vocabulary of the dictionary keys with tf, df and idf."""
+    settings = DEFAULT.with_(max_features=max_features)
+    keys = _dictionary(spark, data_dir, settings).select("name_key")
+    return FT.ngram_vocabulary(keys, settings)
+
+
+def tfidf_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Unit-length TF-IDF weights of each dictionary key over the vocabulary."""
+    keys = _dictionary(spark, data_dir, settings).select("name_key")
+    vocabulary = write_table(FT.ngram_vocabulary(keys, settings), new_run_dir(spark, "vocabulary"))
+    return FT.tfidf_features(keys, vocabulary, settings=settings)
+
+
+def balanced_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Evidence weight times the class-balancing factor for every dictionary entry."""
+    return M.balanced_weights(_dictionary_lazy(spark, data_dir, settings), settings)
+
+
+def _fitted(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, M.FallbackModel, str]:
+    dictionary = _dictionary(spark, data_dir, settings)
+    model = M.fit_classifier(dictionary.select("name_key", "label", "weight"), settings)
+    run = new_run_dir(spark, "fit_classifier")
+    M.save_model(model, f"{run}/model", spark)
+    return dictionary, model, run
+
+
+def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Fit the fallback model on all dictionary entries, save it, and return its training-key probabilities."""
+    dictionary, model, _ = _fitted(spark, data_dir, settings)
+    probs = model.probabilities(dictionary.select("name_key"))
+    return probs.select(
+        "name_key",
+        F.col("model_male").alias("male_probability"),
+        F.col("model_female").alias("female_probability"),
+        F.col("model_both").alias("both_probability"),
+    )
+
+
+def model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Fitted-model probabilities and argmax label for every reviewed name's key."""
+    _, model, _ = _fitted(spark, data_dir, settings)
+    keys = (
+        _read(spark, data_dir, "gold_labels")
+        .select(T.normalize_lookup(F.col("name"), settings.first_token_only).alias("name_key"))
+        .filter(F.col("name_key") != "")
+    )
+    probs = model.probabilities(keys)
+    return probs.select(
+        "name_key",
+        F.col("model_male").alias("male_probability"),
+        F.col("model_female").alias("female_probability"),
+        F.col("model_both").alias("both_probability"),
+        argmax_label(F.col("model_male"), F.col("model_female"), F.col("model_both")).alias("predicted_label"),
+    )
+
+
+def model_only_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Quality of the fitted model alone on reviewed names, by argmax."""
+    _, model, _ = _fitted(spark, data_dir, settings)
+    evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings).filter(F.col("name_key") != "")
+    scored = model.score(evaluation)
+    scored = scored.withColumn(
+        "model_label", argmax_label(F.col("model_male"), F.col("model_female"), F.col("model_both"))
+    )
+    return E.model_only_metrics(scored)
+
+
+def enrich_with_trained_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every user record labelled through the saved dictionary and the trained model."""
+    dictionary, model, _ = _fitted(spark, data_dir, settings)
+    return _enrich_through_bundle(spark, data_dir, model, settings, "enrich_with_trained_model", dictionary)
+
+
+def bundle_roundtrip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Save the dictionary, model, vocabulary, classes and settings, load them, and compare scores.
+
+    One row per distinct user-table key with the probabilities from the
+    in-memory model and from the reloaded one.
+    """
+    dictionary, model, run = _fitted(spark, data_dir, settings)
+    save_bundle(spark, f"{run}/bundle", dictionary, model, settings)
+    loaded = load_bundle(spark, f"{run}/bundle")
+    keys = _contact_keys(spark, data_dir, settings)
+    before = model.probabilities(keys)
+    after = loaded.model.probabilities(keys).select(
+        "name_key", *[F.col(f"model_{lab}").alias(f"loaded_{lab}") for lab in ("male", "female", "both")]
+    )
+    same_dictionary = loaded.dictionary.count() == dictionary.count()
+    out = before.join(after, "name_key")
+    return out.withColumn("dictionary_rows_match", F.lit(same_dictionary))
+
+
+# ---------------------------------------------------------------------------
+# Sampling for the training set
+
+
+def target_class_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Observed label shares of the dictionary and the rebalanced target mix."""
+    sizes = SP.class_sizes(_dictionary(spark, data_dir, settings))
+    mix = SP.target_class_mix(sizes, settings)
+    return spark.createDataFrame(
+        [(lab, obs, tgt) for lab, (obs, tgt) in mix.items()], "label string, observed_share double, target_share double"
+    )
+
+
+def weighted_stratified_sample(spark: SparkSession, data_dir: str, target: int = 5000) -> DataFrame:
+    """An exact-size weighted sample of dictionary names, stratified by label."""
+    entries = _dictionary(spark, data_dir).select("name_key", "label", "weight")
+    return SP.weighted_stratified_sample(entries, target)
+
+
+def unsampled_rows(spark: SparkSession, data_dir: str, target: int = 5000) -> DataFrame:
+    """Dictionary names not drawn by the weighted sample."""
+    entries = _dictionary(spark, data_dir).select("name_key", "label", "weight")
+    sample = SP.weighted_stratified_sample(entries, target).checkpoint(eager=True)
+    return SP.unsampled_rows(entries, sample)
+
+
+def training_set(spark: SparkSession, data_dir: str, row_cap: int = 5000) -> DataFrame:
+    """Training rows under the row cap; the sampling audit is written with them."""
+    settings = DEFAULT.with_(max_model_rows=row_cap)
+    rows, audit = SP.training_set(_dictionary(spark, data_dir, settings), settings)
+    run = new_run_dir(spark, "training_set")
+    rows = write_table(rows, f"{run}/rows")
+    mix = audit.get("target_class_mix") or {}
+    audit_rows = [(k, float(v)) for k, v in audit.items() if isinstance(v, (int, float, bool))]
+    audit_rows += [(f"target_share_{k}", float(v)) for k, v in mix.items()]
+    spark.createDataFrame(audit_rows, "item string, value double").write.mode("overwrite").parquet(f"{run}/audit")
+    return rows
+
+
+def stratified_split(spark: SparkSession, data_dir: str, row_cap: int = 5000) -> DataFrame:
+    """Train/test assignment of the training rows, 80/20 per label."""
+    rows = training_set(spark, data_dir, row_cap)
+    return SP.stratified_split(rows)
+
+
+# ---------------------------------------------------------------------------
+# Whole training run
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The whole training job; returns model and hybrid metrics on the held-out split."""
+    reports = TR.train_and_evaluate(spark, *_inputs(spark, data_dir), settings)
+    return reports["metrics"]
+
+
+def run_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The run's persisted report: one nested summary row, with the report tables beside it."""
+    reports = TR.train_and_evaluate(spark, *_inputs(spark, data_dir), settings)
+    return reports["summary"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,27 @@ OUTPUT_DIR_CONF = "spark.onomast.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+
+    The setting is read from the session and also made the context's
+    checkpoint folder. Only a local-mode session without the setting (a single
+    machine, as in tests) gets a fresh folder of its own; on a cluster a
+    missing setting is an error, because a machine-local folder would not be
+    shared by the executors.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "No shared folder to write to: set spark.checkpoint.dir (or " + OUTPUT_DIR_CONF + ") on the session"
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder to write to: set spark.checkpoint.dir (or " + OUTPUT_DIR_CONF + ") on the session"
+            )
+        configured = tempfile.mkdtemp(prefix="onomast-")
+    sc.setCheckpointDir(configured)
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

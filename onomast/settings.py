@@ -72,8 +72,10 @@ class Settings:
     max_both_share: float = 0.40
     pool_overdraw: float = 1.30
 
-    # Logistic regression.
-    max_iter: int = 1000
+    # Logistic regression. The optimiser stops when the objective changes by
+    # less than the tolerance; the iteration ceiling only guards against a
+    # run that never settles (heavy evidence weights need well over 1,000).
+    max_iter: int = 5000
     tolerance: float = 1e-9
     # "rows" balances classes by row counts, "weight" by summed evidence weight.
     class_weight_mode: str = "rows"
