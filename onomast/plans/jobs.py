@@ -30,6 +30,8 @@ from onomast.settings import DEFAULT, Settings
 from onomast.sources import files as FL
 from onomast.sources import scan as SC
 from onomast.sources.csv import write_csv
+from onomast.streaming import incremental as INC
+from onomast.streaming import streams as ST
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -591,3 +593,39 @@ def run_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
     """The run's persisted report: one nested summary row, with the report tables beside it."""
     reports = TR.train_and_evaluate(spark, *_inputs(spark, data_dir), settings)
     return reports["summary"]
+
+
+# ---------------------------------------------------------------------------
+# Incremental and streaming upkeep
+
+
+def dictionary_upsert(spark: SparkSession, data_dir: str, runs: int = 4, settings: Settings = DEFAULT) -> DataFrame:
+    """Fold the lines into a stored dictionary over successive runs, by landing time.
+
+    The run marks split the landing times into ``runs`` spans, so late chunks
+    of a file are folded by a later run than its first lines.
+    """
+    label_files, file_rows = _inputs(spark, data_dir)
+    state = new_run_dir(spark, "dictionary_upsert")
+    times = [r[0] for r in file_rows.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    marks = [times[min(len(times) - 1, (i + 1) * len(times) // runs - 1)] for i in range(runs)] if times else [None]
+    dictionary = None
+    for mark in marks:
+        dictionary = INC.upsert_run(spark, state, label_files, file_rows, mark, settings)
+    return dictionary
+
+
+def dictionary_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The dictionary maintained from the file lines read as a stream."""
+    label_files = _read(spark, data_dir, "label_files")
+    state = new_run_dir(spark, "dictionary_stream")
+    return ST.dictionary_stream(spark, state, label_files, f"{data_dir.rstrip('/')}/file_rows.parquet", settings)
+
+
+def enrich_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """User records labelled as they arrive, against a fixed dictionary and the hash stand-in model."""
+    dictionary = _dictionary(spark, data_dir, settings)
+    out = new_run_dir(spark, "enrich_stream")
+    return ST.enrich_stream(
+        spark, f"{data_dir.rstrip('/')}/contact_records.parquet", "full_name", dictionary, S.HashModel(), out, settings
+    )
