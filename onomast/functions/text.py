@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 # U+001C..U+001F, so the class is spelled out.
 WHITESPACE = "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
 _WS = f"[{WHITESPACE}]"
+# The same characters as a literal set, for btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Dash look-alikes U+2010..U+2015; a run of them becomes one hyphen.
 DASH_RUN = "[‐‑‒–—―]+"
 # Apostrophe look-alikes, each replaced by an ASCII apostrophe:
 # grave accent, acute accent, left and right single quotes, modifier apostrophe,
 # modifier prime, modifier right half ring.
-APOSTROPHES = "[`´‘’ʼʹʾ]"
+APOSTROPHES = "`´‘’ʼʹʾ"
 # Double quotes that are deleted: ASCII and curly left and right.
-DOUBLE_QUOTES = '["“”]'
+DOUBLE_QUOTES = '"“”'
 
 # Label spellings and the class each maps to.
 LABEL_SYNONYMS = {
@@ -57,13 +63,12 @@ _CHEROKEE_CAPITAL = "".join(chr(c) for c in range(0x13A0, 0x13F0)) + "".join(chr
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, as Python's str.strip() does."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def strip_chars(c: Column, chars: str) -> Column:
     """Remove leading and trailing characters from a small literal set."""
-    cls = "[" + "".join("\\" + ch if ch in "\\^-[]" else ch for ch in chars) + "]"
-    return F.regexp_replace(c, f"^{cls}+|{cls}+$", "")
+    return F.btrim(c, F.lit(chars))
 
 
 def casefold(c: Column) -> Column:
@@ -81,10 +86,15 @@ def casefold(c: Column) -> Column:
     return F.replace(low, F.lit(_DOTLESS_SHIELD), F.lit(_DOTLESS_I))
 
 
-def _fold_punctuation(c: Column) -> Column:
+def _fold_punctuation(c: Column, underscore: str | None = None) -> Column:
+    """Dash runs to one hyphen; apostrophe look-alikes to '; double quotes deleted.
+
+    With ``underscore`` given, underscores are replaced by it in the same pass.
+    """
     c = F.regexp_replace(c, DASH_RUN, "-")
-    c = F.regexp_replace(c, APOSTROPHES, "'")
-    return F.regexp_replace(c, DOUBLE_QUOTES, "")
+    matching = APOSTROPHES + ("_" if underscore is not None else "") + DOUBLE_QUOTES
+    replacing = "'" * len(APOSTROPHES) + (underscore or "")
+    return F.translate(c, matching, replacing)
 
 
 def _first_token(c: Column, first_token_only: bool) -> Column:
@@ -103,10 +113,9 @@ def normalize_ingest(name: Column, first_token_only: bool = True) -> Column:
     Null becomes the empty string.
     """
     c = strip_ws(casefold(F.coalesce(name, F.lit(""))))
-    c = _fold_punctuation(c)
-    c = F.regexp_replace(c, "\\p{Nd}+", "")
-    c = F.replace(c, F.lit("_"), F.lit(" "))
-    c = F.regexp_replace(c, f"[^\\p{{L}}\\p{{N}}{WHITESPACE}'-]", "")
+    c = _fold_punctuation(c, underscore=" ")
+    # Decimal digits, and anything that is not a letter, numeral, space, - or '.
+    c = F.regexp_replace(c, f"\\p{{Nd}}|[^\\p{{L}}\\p{{N}}{WHITESPACE}'-]", "")
     c = F.regexp_replace(c, f"{_WS}+", " ")
     c = strip_chars(c, " -'")
     return _first_token(c, first_token_only)

@@ -2,13 +2,14 @@
 
 The dictionary has one row per name key: the summed evidence weight per
 class, the sources that gave it, and a stored label with its confidence. It
-is built in three hash aggregations with map-side combining:
-
-1. repeated deliveries of a line are collapsed on (file_name, line_no);
-2. evidence is summed per raw name, label and source, so the costly name
-   normalisation runs once per distinct spelling rather than once per line;
-3. the normalised keys are grouped into the three class scores and the
-   OR-ed provenance bits.
+is built in two hash aggregations with map-side combining:
+
+1. repeated deliveries of a line are collapsed on (file_name, line_no); the
+   name key is computed per line before this shuffle, in the scan stage,
+   where the work spreads over every input split;
+2. the keys are grouped into the three class scores and the OR-ed
+   provenance bits; a key holding a large share of the lines is combined on
+   every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.functions.decisions import resolve_evidence, shares
-from onomast.functions.text import normalize_ingest
 from onomast.operators.evidence import score_sums, source_name
 from onomast.operators.ranking import row_number_by
 from onomast.settings import DEFAULT, LABELS, Settings
@@ -52,17 +52,16 @@ def resolve_scores(scores: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 
 def dictionary_from_lines(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Build the dictionary from classified lines (see :mod:`onomast.sources.scan`)."""
-    candidates = lines.filter(F.col("candidate")).select(
-        "file_name", "line_no", "raw_name", "label", "weight", "source_bit"
-    )
-    once = distinct_lines(candidates)
-    by_spelling = once.groupBy("raw_name", "label", "source_bit").agg(F.sum("weight").alias("weight"))
-    keyed = by_spelling.withColumn("name_key", normalize_ingest(F.col("raw_name"), settings.first_token_only))
-    keyed = keyed.filter(F.col("name_key") != "")
-    scores = keyed.groupBy("name_key").agg(
+    # Lines with an empty key are dropped after grouping, as one group: a
+    # filter on the key before grouping would be pushed under the projection
+    # and evaluate the key's regular expressions twice per line.
+    candidates = lines.filter(F.col("candidate"))
+    once = distinct_lines(candidates.select("file_name", "line_no", "name_key", "label", "weight", "source_bit"))
+    scores = once.groupBy("name_key").agg(
         *score_sums(F.col("label"), F.col("weight")), F.bit_or("source_bit").alias("source_bits")
     )
-    return resolve_scores(scores, settings)
+    keep = F.when(F.col("name_key") != "", F.col("male_score") + F.col("female_score") + F.col("both_score"))
+    return resolve_scores(scores.filter(F.coalesce(keep, F.lit(0.0)) > 0), settings)
 
 
 def build_dictionary(label_files: DataFrame, file_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

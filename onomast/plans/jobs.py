@@ -25,7 +25,7 @@ from onomast.operators import sampling as SP
 from onomast.operators import scoring as S
 from onomast.plans import training as TR
 from onomast.plans.bundle import load_bundle, save_bundle
-from onomast.session import new_run_dir, read_table, write_table
+from onomast.session import new_run_dir, read_table, spread, write_table
 from onomast.settings import DEFAULT, Settings
 from onomast.sources import files as FL
 from onomast.sources import scan as SC
@@ -34,9 +34,14 @@ from onomast.streaming import incremental as INC
 from onomast.streaming import streams as ST
 
 
+# Tables whose rows carry per-row text work (name keys, label parsing).
+_ROW_HEAVY = ("file_rows", "contact_records")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     try:
-        return read_table(spark, data_dir, name)
+        df = read_table(spark, data_dir, name)
+        return spread(df) if name in _ROW_HEAVY else df
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"Input table '{name}' not found under {data_dir}") from exc

@@ -72,3 +72,17 @@ def broadcast_if_small(df: DataFrame, row_upper_bound: int, limit: int) -> DataF
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one task per core.
+
+    A table stored as a few large row groups scans in a few tasks; when the
+    scan yields fewer partitions than the cluster's default parallelism the
+    rows are dealt round-robin over that many. Inputs that already arrive in
+    many splits, as large tables do, are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

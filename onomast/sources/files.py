@@ -246,15 +246,17 @@ def _pick(columns: Column, candidates: tuple[str, ...]) -> Column:
 def first_lines(file_rows: DataFrame) -> DataFrame:
     """Each file's first non-blank line and its line number.
 
-    A grouped min over (line_no, fields) is computed partially on every
-    partition, so only one small row per file and partition is shuffled.
+    The smallest non-blank line number per file is a hash aggregation over a
+    fixed-width column; the lines themselves are then picked out with a
+    broadcast semi-join on (file, line number), which is map-side. One row
+    per file and line number is small: bounded by the listing.
     """
-    return (
-        file_rows.filter(F.size("fields") > 0)
-        .groupBy("file_name")
-        .agg(F.min(F.struct("line_no", "fields")).alias("first"))
-        .select("file_name", F.col("first.line_no").alias("first_line_no"), F.col("first.fields").alias("first_fields"))
-    )
+    non_blank = file_rows.filter(F.size("fields") > 0)
+    firsts = non_blank.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    picked = non_blank.join(F.broadcast(firsts), ["file_name", "line_no"], "left_semi")
+    return picked.select(
+        "file_name", F.col("line_no").alias("first_line_no"), F.col("fields").alias("first_fields")
+    ).dropDuplicates(["file_name"])
 
 
 def _unquote(token: Column) -> Column:

@@ -116,9 +116,12 @@ def classified_lines(
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): repeated deliveries count once.
 
-    Copies of a line are equal in every column, so keeping any one is exact.
+    Copies of a line are equal in every column, so a plain ``distinct`` over
+    the selected columns is exact. It plans as a hash aggregation with a
+    map-side step and no aggregate buffer, where keeping the first of each
+    key would need a sort of all lines.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.distinct()
 
 
 def tolerant_scan(label_files: DataFrame, file_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

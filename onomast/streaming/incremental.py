@@ -101,7 +101,7 @@ def fold(
     done = latest_commit(spark, state)
     version = done.version + 1
     folded = _read_versioned(spark, f"{state}/lines", done.version, LINES_SCHEMA)
-    fresh = landed.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    fresh = landed.select(*LINE_COLUMNS).distinct()
     fresh = fresh.join(folded.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     fresh = fresh.checkpoint(eager=True)
     _write_version(_at(fresh, version), f"{state}/lines", version)
