@@ -256,3 +256,34 @@ def table_preview(df: DataFrame, order_column: str, rows: int = 20) -> DataFrame
     return head.withColumns(
         {"row_count": F.lit(n).cast("bigint"), "column_count": F.lit(len(df.columns)).cast("int")}
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# White space as Python's str.strip() sees it, in RE2 syntax.
+_RE2_WHITESPACE = (
+    "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+
+SPLIT_NAME_LISTS_SQL = f"""
+WITH pieces AS (
+    SELECT list_id,
+           list_filter(
+               list_transform(string_split(regexp_replace(text, '[\\n;]', ',', 'g'), ','),
+                              lambda x: regexp_replace(x, '^{_RE2_WHITESPACE}+|{_RE2_WHITESPACE}+$', '', 'g')),
+               lambda x: x <> '') AS names
+    FROM pasted_lists
+)
+SELECT list_id, CAST(generate_subscripts(names, 1) - 1 AS INTEGER) AS pos, unnest(names) AS name
+FROM pieces
+"""
+
+TABLE_PREVIEW_SQL = """
+SELECT *,
+       (SELECT count(*) FROM contact_records) AS row_count,
+       CAST(6 AS INTEGER) AS column_count
+FROM contact_records
+ORDER BY record_id
+LIMIT 20
+"""

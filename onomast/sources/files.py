@@ -346,3 +346,33 @@ def file_profiles(label_files: DataFrame, file_rows: DataFrame, settings: Settin
         F.when(F.col("has_header"), F.col("first_line_no")).alias("header_line_no"),
         F.size(F.col("columns")).alias("width"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the queries above whose result plain SQL states directly.
+
+TAG_SOURCE_SQL = """
+SELECT file_name,
+       CASE WHEN starts_with(lower(file_name), 'wgnd_') THEN 'WGND' ELSE 'UCI' END AS source,
+       CAST(CASE WHEN starts_with(lower(file_name), 'wgnd_') THEN 2 ELSE 1 END AS INTEGER) AS source_bit
+FROM label_files
+"""
+
+FILE_MANIFEST_SQL = """
+SELECT file_name,
+       (lower(file_name) LIKE '%.csv' OR lower(file_name) LIKE '%.txt') AS supported,
+       CASE WHEN NOT (lower(file_name) LIKE '%.csv' OR lower(file_name) LIKE '%.txt')
+            THEN 'Unsupported extension' END AS reason,
+       size_bytes,
+       received_at
+FROM label_files
+"""
+
+EXPECTED_FILES_SQL = """
+SELECT e.file_name,
+       e.required,
+       (l.file_name IS NOT NULL) AS present,
+       (e.required AND l.file_name IS NULL) AS missing_required
+FROM expected_files e
+LEFT JOIN (SELECT DISTINCT file_name FROM label_files) l ON l.file_name = e.file_name
+"""
