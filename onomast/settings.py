@@ -77,6 +77,9 @@ class Settings:
     # run that never settles (heavy evidence weights need well over 1,000).
     max_iter: int = 5000
     tolerance: float = 1e-9
+    # Training rows per partition during the fit (each partition adds one
+    # dense gradient to every optimiser step).
+    rows_per_fit_partition: int = 50_000
     # "rows" balances classes by row counts, "weight" by summed evidence weight.
     class_weight_mode: str = "rows"
 
