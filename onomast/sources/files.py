@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.functions.text import casefold, standardize_label, strip_ws
+from onomast.session import checkpoint_dir
 from onomast.settings import DEFAULT, SOURCE_BITS, SOURCE_UCI, SOURCE_WGND, WGND_PREFIX, Settings
 
 UNSUPPORTED = "Unsupported extension"
@@ -243,15 +244,12 @@ def _pick(columns: Column, candidates: tuple[str, ...]) -> Column:
     return F.try_element_at(present, F.lit(1))
 
 
-def first_lines(file_rows: DataFrame) -> DataFrame:
-    """Each file's first non-blank line and its line number.
+# Line numbers looked at first when finding a file's first non-blank line.
+FIRST_LINE_WINDOW = 64
 
-    The smallest non-blank line number per file is a hash aggregation over a
-    fixed-width column; the lines themselves are then picked out with a
-    broadcast semi-join on (file, line number), which is map-side. One row
-    per file and line number is small: bounded by the listing.
-    """
-    non_blank = file_rows.filter(F.size("fields") > 0)
+
+def _first_of(lines: DataFrame) -> DataFrame:
+    non_blank = lines.filter(F.size("fields") > 0)
     firsts = non_blank.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     picked = non_blank.join(F.broadcast(firsts), ["file_name", "line_no"], "left_semi")
     return picked.select(
@@ -259,6 +257,24 @@ def first_lines(file_rows: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name"])
 
 
+def first_lines(file_rows: DataFrame) -> DataFrame:
+    """Each file's first non-blank line and its line number.
+
+    Only lines numbered up to a small window are read for this (the filter
+    reaches the Parquet scan, so row groups past it are skipped); a file
+    whose windowed lines are all blank is looked up again over all its
+    lines. The small line-number table is broadcast back to pick the lines.
+    """
+    checkpoint_dir(file_rows.sparkSession)
+    head = _first_of(file_rows.filter(F.col("line_no") <= FIRST_LINE_WINDOW)).checkpoint(eager=True)
+    later = file_rows.filter(F.col("line_no") > FIRST_LINE_WINDOW).select("file_name").distinct()
+    missing = later.join(head.select("file_name"), "file_name", "left_anti")
+    if missing.limit(1).count() == 0:
+        return head
+    rest = _first_of(file_rows.join(F.broadcast(missing), "file_name", "left_semi"))
+    return head.unionByName(rest)
+
+
 def _unquote(token: Column) -> Column:
     return F.when(
         (F.length(token) >= 2) & token.startswith('"') & token.endswith('"'),

@@ -73,3 +73,13 @@ def test_pivot_merge_and_resolution_agree(spark, tables):
         assert close(pivot[key].male_score, row.male_score)
         assert close(merged[key].uci_both + merged[key].wgnd_both, row.both_score)
         assert resolved[key].label == row.label
+
+
+def test_first_line_after_many_blank_lines(spark):
+    from onomast.sources.files import first_lines
+
+    # Made-up file lines: one file opens with 70 blank lines before its header.
+    rows = [("f.csv", i, []) for i in range(1, 71)] + [("f.csv", 71, ["name", "gender"]), ("g.csv", 1, ["a", "b"])]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, fields array<string>")
+    got = sorted((r.file_name, r.first_line_no, r.first_fields) for r in first_lines(df).collect())
+    assert got == [("f.csv", 71, ["name", "gender"]), ("g.csv", 1, ["a", "b"])]
