@@ -258,7 +258,7 @@ def table_preview(df: DataFrame, order_column: str, rows: int = 20) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 # White space as Python's str.strip() sees it, in RE2 syntax.
 _RE2_WHITESPACE = (

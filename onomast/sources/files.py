@@ -364,7 +364,7 @@ def file_profiles(label_files: DataFrame, file_rows: DataFrame, settings: Settin
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# SQL stating the expected result (DuckDB, tables registered as views under their names) for
 # the queries above whose result plain SQL states directly.
 
 TAG_SOURCE_SQL = """

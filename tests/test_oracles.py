@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with SQL stating their expected result, run by DuckDB over the same tables."""
 
 import os
 
