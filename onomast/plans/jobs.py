@@ -612,8 +612,13 @@ def dictionary_upsert(spark: SparkSession, data_dir: str, runs: int = 4, setting
     """
     label_files, file_rows = _inputs(spark, data_dir)
     state = new_run_dir(spark, "dictionary_upsert")
-    times = [r[0] for r in file_rows.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-    marks = [times[min(len(times) - 1, (i + 1) * len(times) // runs - 1)] for i in range(runs)] if times else [None]
+    # Run marks: approximate quantiles of the landing times, then the latest one; a bounded handful of values.
+    fractions = [i / runs for i in range(1, runs)]
+    bounds = file_rows.agg(
+        F.percentile_approx("loaded_at", fractions, 10000).alias("q") if fractions else F.lit(None).alias("q"),
+        F.max("loaded_at").alias("last"),
+    ).first()
+    marks = sorted(set((bounds.q or []) + [bounds.last])) if bounds.last is not None else [None]
     dictionary = None
     for mark in marks:
         dictionary = INC.upsert_run(spark, state, label_files, file_rows, mark, settings)

@@ -10,7 +10,7 @@ from onomast.session import read_table
 from onomast.sources import scan as SC
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     if not os.path.isdir(folder):
