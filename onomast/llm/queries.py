@@ -5,11 +5,37 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onomast.llm import bpe, mixing, paragraphs, simhash, toxicity
+from onomast.llm import bpe, mixing, mtree, pages, paragraphs, simhash, toxicity, urls, vptree
 from onomast.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Web addresses whose verdict is known, as host and start of path.
+BLOCKED = ["net/", "example.com/de/"]
+ALLOWED = ["example.net/en/", "org/fr/"]
+# One row in so many is a search query.
+QUERY_STEP = 20
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page's address."""
+    return urls.verdicts(read_table(spark, folder, "pages"), BLOCKED, ALLOWED)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract(read_table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors that vantage-point trees find for every twentieth vector."""
+    return vptree.nearest_by_product(read_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector, exactly."""
+    return mtree.highest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
