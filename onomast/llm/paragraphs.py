@@ -10,9 +10,10 @@ links are clustered by connected components. In each class the first occurrence
 
 Paragraphs with equal words are merged before the banding, so thousands of
 copies cost one signature. In a band's bucket every member is first compared
-with the bucket's smallest; only members that this leaves in different
-components are then compared with each other. So no link between components is
-lost, and a large group of near copies never becomes a set of all its pairs.
+with the bucket's most central one. Members that this leaves in different
+components are then compared with each other where their rarest shingles allow
+the wanted similarity at all. So no link between components is lost, and a large
+group of near copies never becomes a set of all its pairs.
 
 * Null and empty texts have no paragraphs and stay as they are.
 * Of repeated rows with one document id, all occurrences but the first go.
@@ -38,7 +39,7 @@ MIN_WORDS = 40
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-ROWS_PER_BAND = 4
+ROWS_PER_BAND = 3
 CHUNK_BYTES = 1_000_000
 
 
@@ -116,6 +117,33 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     )
 
 
+def _close_pairs(apart: DataFrame, shingles: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Pairs (``a``, ``b``) with different roots that may be similar enough; none that is gets lost.
+
+    Each set's shingles are ordered from rare to common. Of two similar sets,
+    the first shingle that they share stands so early in both that enough can
+    still follow it.
+    """
+    sets = shingles.join(apart, "node").withColumn("size", F.size("shingles"))
+    single = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    ordered = single.join(counts, "shingle").groupBy("node", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    early = F.slice("found", 1, F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1)
+    early = ordered.select("node", "root", "size", F.posexplode(early).alias("place", "at"))
+    early = early.where("at.n > 1").select("node", "root", "size", "at.shingle", (F.col("size") - F.col("place")).alias("left"))
+    early = write_table(early, f"{folder}/early")
+    meeting = early.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    early = early.join(meeting.select("shingle"), "shingle", "left_semi")
+    other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left")])
+    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9
+    return (
+        early.join(other, "shingle")
+        .where((F.col("root") < F.col("other_root")) & (F.least("left", "other_left") >= needed))
+        .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+        .distinct()
+    )
+
+
 def repeated_paragraphs(
     docs: DataFrame, min_words: int = MIN_WORDS, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -134,28 +162,27 @@ def repeated_paragraphs(
         f"{folder}/nodes",
     )
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    least = banded.groupBy("band", "value").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = write_table(banded.join(least.drop("n"), ["band", "value"]), f"{folder}/members")
+    shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = write_table(banded.join(shared, ["band", "value"]), f"{folder}/met")
+    # A bucket's centre is the member that meets most others in all its buckets: the least edited of near copies.
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = met.join(weights, "node").groupBy("band", "value").agg(F.max(F.struct("weight", -F.col("node"))).alias("top"))
+    centres = centres.select("band", "value", (-F.col("top.col2")).alias("centre"))
+    members = write_table(met.drop("n").join(centres, ["band", "value"]), f"{folder}/members")
     near = members.select("node").distinct()
     firsts = nodes.join(near, "node", "left_semi").select("node", "first.doc_id", "first.line")
     shingles = write_table(
         found.select("doc_id", "line", "shingles").join(firsts, ["doc_id", "line"]).dropDuplicates(["node"]).select("node", "shingles"),
         f"{folder}/shingles",
     )
-    stars = members.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = write_table(_verified(stars, shingles, similarity), f"{folder}/stars")
     roots = write_table(components(links, "a", "b"), f"{folder}/star_roots")
     # What the stars left apart: members of a bucket that are in different components.
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi")
-    other = apart.select("band", "value", F.col("node").alias("b"), F.col("root").alias("other"))
-    rest = (
-        apart.join(other, ["band", "value"])
-        .where("root < other AND node <> least AND b <> least")
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-    )
+    apart = placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").select("node", "root").distinct()
+    rest = _close_pairs(write_table(apart, f"{folder}/apart"), shingles, similarity, folder)
     more = write_table(_verified(rest, shingles, similarity), f"{folder}/rest")
     roots = components(links.unionByName(more), "a", "b")
     named = nodes.select("node", "key", "copies").join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
