@@ -136,11 +136,15 @@ def class_weights(dictionary: DataFrame) -> DataFrame:
     return out.select("label", F.col("value").cast("double").alias("weight"), "share")
 
 
-def hard_examples(dictionary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Flag entries with weak confidence or the ambiguous label."""
+def is_hard(settings: Settings = DEFAULT) -> Column:
+    """Entries with weak confidence or the ambiguous label."""
     bar = min(1.0, settings.min_confidence + settings.confidence_buffer)
-    hard = (F.col("confidence") < F.lit(bar)) | (F.col("label") == "both")
-    return dictionary.select("name_key", "label", "confidence", hard.alias("hard"))
+    return (F.col("confidence") < F.lit(bar)) | (F.col("label") == "both")
+
+
+def hard_examples(dictionary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Flag the entries that a model must learn most."""
+    return dictionary.select("name_key", "label", "confidence", is_hard(settings).alias("hard"))
 
 
 def label_index(dictionary: DataFrame) -> DataFrame:
@@ -148,7 +152,3 @@ def label_index(dictionary: DataFrame) -> DataFrame:
     labels = dictionary.select("label").distinct()
     order = Window.orderBy("label")
     return labels.select("label", (F.row_number().over(order) - 1).cast("int").alias("index"))
-
-
-def entry_columns(dictionary: DataFrame) -> list[Column]:
-    return [F.col(c) for c in DICTIONARY_COLUMNS if c in dictionary.columns]

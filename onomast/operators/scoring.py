@@ -208,7 +208,9 @@ def enrich(df: DataFrame, name_column: str, dictionary: DataFrame, model=None, s
     if name_column not in df.columns:
         raise KeyError(f"Column '{name_column}' not found in the table.")
     key = "_onomast_key"
-    keyed = with_lookup_key(df, name_column, settings, key=key)
+    # The user's row travels as one value, so its column names can't meet those used on the way.
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    keyed = df.select(row.alias("_onomast_row"), normalize_lookup(F.col(f"`{name_column}`"), settings.first_token_only).alias(key))
     routed = predict_keys(keyed, dictionary, model, settings, key=key)
     values = {
         "gender": display_label(F.col("label")),
@@ -219,7 +221,7 @@ def enrich(df: DataFrame, name_column: str, dictionary: DataFrame, model=None, s
         "prediction_source": F.col("route"),
         "normalized_name": F.col(key),
     }
-    out = [values[c].alias(c) if c in values else F.col(c) for c in df.columns]
+    out = [values[c].alias(c) if c in values else F.col("_onomast_row").getField(c).alias(c) for c in df.columns]
     out += [values[c].alias(c) for c in PREDICTION_COLUMNS if c not in df.columns]
     return routed.select(*out)
 

@@ -446,9 +446,8 @@ def char_ngrams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return keys.select("name_key", FT.char_ngrams(F.col("name_key"), settings.ngram_min, settings.ngram_max).alias("grams"))
 
 
-def ngram_vocabulary(spark: SparkSession, data_dir: str, max_features: int = 2000) -> DataFrame:
+def ngram_vocabulary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The n-gram vocabulary of the dictionary keys with tf, df and idf."""
-    settings = DEFAULT.with_(max_features=max_features)
     keys = _dictionary(spark, data_dir, settings).select("name_key")
     return FT.ngram_vocabulary(keys, settings)
 

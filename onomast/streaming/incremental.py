@@ -17,8 +17,9 @@ A line already folded is never folded again, however often it is delivered or
 a run is retried: new lines are anti-joined against the folded ones.
 
 When a late line changes a file's first line (and so its header or column
-roles), that file's evidence is recomputed from all of its folded lines;
-every other file only adds the evidence of its new lines.
+roles), or the listing changes its profile, that file's evidence is recomputed
+from all of its folded lines, so lines that landed before their file was listed
+count from then on. Every other file only adds the evidence of its new lines.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from pyspark.sql import functions as F
 
 from onomast.operators.dictionary import resolve_scores
 from onomast.operators.evidence import score_sums
-from onomast.session import checkpoint_dir
+from onomast.session import checkpoint_dir, path_exists
 from onomast.settings import DEFAULT, Settings
 from onomast.sources.files import file_profiles
 from onomast.sources.scan import classified_lines
 
+COMMIT_SCHEMA = "version int, mark timestamp, lines bigint"
 LINE_COLUMNS = ["file_name", "line_no", "fields", "loaded_at"]
 
 
@@ -45,22 +47,25 @@ class Committed:
 
 
 def _read_versioned(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
-    try:
-        df = spark.read.schema(schema + ", version int").parquet(path)
-    except Exception:
+    """All rows up to a version; none where nothing was ever written. Any other fault in reading is raised."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", version int")
+    df = spark.read.schema(schema + ", version int").parquet(path)
     return df.filter(F.col("version") <= version)
 
 
 def latest_commit(spark: SparkSession, state: str) -> Committed:
-    try:
-        commits = spark.read.parquet(f"{state}/commits")
-    except Exception:
+    if not path_exists(spark, f"{state}/commits"):
         return Committed(0, None)
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{state}/commits")
     row = commits.orderBy(F.col("version").desc()).select("version", "mark").first()
     return Committed(int(row.version), row.mark) if row else Committed(0, None)
 
 
+def schema_text(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def _at(df: DataFrame, version: int) -> DataFrame:
     return df.withColumn("version", F.lit(version).cast("int"))
 
@@ -133,6 +138,10 @@ def fold(
     profiles = file_profiles(label_files, first_as_lines, settings).checkpoint(eager=True)
     profile_table = profiles.drop("name_column", "label_column", "weight_column", "header_line_no", "width")
     _write_version(_at(profile_table, version), f"{state}/profiles", version)
+    # A file is redone when its first line or its profile changed. One that is listed only now has a new profile.
+    known = _read_versioned(spark, f"{state}/profiles", done.version, schema_text(profile_table))
+    known = known.filter(F.col("version") == done.version).drop("version")
+    changed = changed.union(profile_table.subtract(known).select("file_name")).distinct().checkpoint(eager=True)
 
     old_evidence = _read_versioned(spark, f"{state}/evidence", done.version, EVIDENCE_SCHEMA).filter(
         F.col("version") == done.version
@@ -164,7 +173,7 @@ def fold(
     _write_version(dictionary, f"{state}/dictionary", version)
 
     count = fresh.count()
-    commit = spark.createDataFrame([(version, mark, count)], "version int, mark timestamp, lines bigint")
+    commit = spark.createDataFrame([(version, mark, count)], COMMIT_SCHEMA)
     commit.write.mode("overwrite").parquet(f"{state}/commits/version={version}")
     return spark.read.parquet(f"{state}/dictionary/version={version}")
 

@@ -80,3 +80,9 @@ def test_row_numbers_match_a_window(spark):
     ours = row_number_by(df, ["g"], [F.col("v").desc(), F.col("k")], name="rn", num_partitions=7)
     window = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "k")))
     assert sorted(ours.select("k", "rn").collect()) == sorted(window.select("k", "rn").collect())
+
+
+def test_side_slots_pass_spare_slots_on():
+    assert SP.side_slots(100, 1000, 1000, 0.75) == (75, 25)
+    assert SP.side_slots(100, 10, 1000, 0.75) == (10, 90)
+    assert SP.side_slots(100, 1000, 5, 0.75) == (95, 5)

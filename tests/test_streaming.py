@@ -1,5 +1,7 @@
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from onomast.operators import dictionary as D
@@ -27,11 +29,57 @@ def test_upsert_with_retries_equals_batch_build(spark, small):
     marks = [times[len(times) // 3], times[len(times) // 3], times[2 * len(times) // 3], times[-1]]
     for mark in marks:
         INC.upsert_run(spark, state, label_files, file_rows, mark)
-    # A run that stopped before committing leaves an uncommitted version behind; folding again is safe.
     INC.fold(spark, state, label_files, file_rows, times[-1])
     _same(INC.current_dictionary(spark, state), D.build_dictionary(label_files, file_rows))
 
 
+FILES_SCHEMA = "file_name string, received_at timestamp, size_bytes long, head binary"
+ROWS_SCHEMA = "file_name string, line_no long, fields array<string>, loaded_at timestamp"
+
+
+@pytest.fixture
+def two_files(spark):
+    """Two small invented files, one line of each landing later than the rest."""
+    day = [datetime.datetime(2026, 1, d) for d in (1, 2)]
+    files = [(f, day[0], 40, b"name,gender\nann,f\n") for f in ("a.csv", "b.csv")]
+    rows = [("a.csv", 1, ["name", "gender"], day[0]), ("a.csv", 2, ["ann", "f"], day[0]), ("a.csv", 3, ["bob", "m"], day[1])]
+    rows += [("b.csv", 1, ["name", "gender"], day[0]), ("b.csv", 2, ["cid", "m"], day[0]), ("b.csv", 3, ["ann", "m"], day[1])]
+    return spark.createDataFrame(files, FILES_SCHEMA), spark.createDataFrame(rows, ROWS_SCHEMA), day
+
+
+def test_lines_of_a_file_listed_late_count(spark, two_files):
+    files, rows, day = two_files
+    state = new_run_dir(spark, "test_listed_late")
+    INC.upsert_run(spark, state, files.where("file_name = 'a.csv'"), rows, day[0])
+    INC.upsert_run(spark, state, files, rows, day[1])
+    _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
+
+
+def test_a_run_stopped_before_its_commit_is_repeated(spark, two_files, monkeypatch):
+    files, rows, day = two_files
+    state = new_run_dir(spark, "test_stopped")
+    INC.upsert_run(spark, state, files, rows, day[0])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(INC, "resolve_scores", stop)
+        with pytest.raises(KeyboardInterrupt):
+            INC.upsert_run(spark, state, files, rows, day[1])
+    assert INC.latest_commit(spark, state).version == 1
+    INC.upsert_run(spark, state, files, rows, day[1])
+    _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
+
+
+def test_an_unreadable_commit_log_is_an_error(spark, two_files, tmp_path):
+    files, rows, day = two_files
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        INC.upsert_run(spark, str(tmp_path), files, rows, day[0])
+
+
 def test_stream_equals_batch_build(spark, small):
     label_files, file_rows = read_table(spark, small, "label_files"), read_table(spark, small, "file_rows")
     state = new_run_dir(spark, "test_stream")
