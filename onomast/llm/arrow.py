@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE = Path(__file__).resolve().parents[1]
@@ -52,14 +53,15 @@ def list_column(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def slices_by_size(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``limit`` bytes of a text column.
+    """Cut a batch so that each piece holds about ``limit`` bytes of a text column, or items of a list column.
 
     A row longer than the limit stands alone; no row is cut.
     """
-    sizes = batch.column(column).cast(pa.large_binary())
-    lengths = np.diff(np.frombuffer(sizes.buffers()[1], dtype=np.int64)[sizes.offset : sizes.offset + len(sizes) + 1])
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     start, held = 0, 0
-    for i, n in enumerate(lengths.tolist()):
+    for i, n in enumerate(lengths.to_pylist()):
+        n = n or 0
         if i > start and held + n > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0

@@ -44,9 +44,10 @@ CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 # Pieces longer than this many bytes are merged with a heap instead of in rows of a matrix.
 LONG_PIECE = 40
 # Distinct pieces whose merges one worker remembers.
-CACHED_PIECES = 400_000
-# Bytes of text handled at a time inside a task.
+CACHED_PIECES = 300_000
+# Bytes of text encoded, and tokens decoded, at a time inside a task.
 CHUNK_BYTES = 1_000_000
+CHUNK_TOKENS = 300_000
 
 
 @lru_cache(maxsize=1)
@@ -337,17 +338,18 @@ def decode(df: DataFrame, rank_path: str, keep: tuple[str, ...] = ("doc_id", "to
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file.value)
         for batch in batches:
-            lists = batch.column("token_ids")
-            counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            out, sizes = encoder.decode(
-                lists.flatten().to_numpy(zero_copy_only=False),
-                batch.column("token_offsets").flatten().to_numpy(zero_copy_only=False),
-                counts,
-            )
-            edges = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-            whole = out.tobytes()
-            texts = pa.array([whole[a:b] for a, b in zip(edges, edges[1:])], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in fields], texts], names=schema.names)
+            for part in slices_by_size(batch, "token_ids", CHUNK_TOKENS):
+                lists = part.column("token_ids")
+                counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                out, sizes = encoder.decode(
+                    lists.flatten().to_numpy(zero_copy_only=False),
+                    part.column("token_offsets").flatten().to_numpy(zero_copy_only=False),
+                    counts,
+                )
+                edges = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+                whole = out.tobytes()
+                texts = pa.array([whole[a:b] for a, b in zip(edges, edges[1:])], type=pa.binary())
+                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in fields], texts], names=schema.names)
 
     return map_arrow(df.select(*[F.col(f"`{c}`") for c in needed]), run, schema)
 

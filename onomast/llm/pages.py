@@ -60,7 +60,9 @@ def _element(parent: int, tag: str, attributes: str) -> tuple[int, str]:
     """The token of an opened layout element, and what its names say: skip, main or nothing."""
     names = " ".join(sorted("".join(x) for x in _NAMED.findall(attributes))).lower()
     words = [w for w in re.split(r"[^a-z]+", names) if w]
-    token = xxhash.xxh64_intdigest(f"{parent} {tag} {' '.join(words)}") >> 3
+    # Long numbers tell pages apart, not their layout.
+    layout = re.sub(r"\d{3,}", "#", names)
+    token = xxhash.xxh64_intdigest(f"{parent} {tag} {layout}") >> 3
     if tag in SKIPPED_TAGS or SKIPPED_WORDS.intersection(words):
         return token, "skip"
     return token, "main" if tag in ARTICLE_TAGS or "main" in words or "article" in words else ""
