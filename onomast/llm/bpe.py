@@ -24,7 +24,7 @@ import heapq
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +44,10 @@ CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 # Pieces longer than this many bytes are merged with a heap instead of in rows of a matrix.
 LONG_PIECE = 40
 # Distinct pieces whose merges one worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 # Bytes of text encoded, and tokens decoded, at a time inside a task.
-CHUNK_BYTES = 1_000_000
-CHUNK_TOKENS = 300_000
+CHUNK_BYTES = 500_000
+CHUNK_TOKENS = 150_000
 
 
 @lru_cache(maxsize=1)
@@ -122,18 +122,25 @@ class Encoder:
         self.bytes = np.frombuffer(b"".join(by_id), dtype=np.uint8)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.size = size
-        pairs = {}
+        self._forget()
+
+    @cached_property
+    def pairs(self) -> dict[int, int]:
+        """Ranks of merging two tokens; needed for encoding only."""
+        pairs, ranks = {}, self.ranks
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs[left * size + right] = rank
-        keys = np.fromiter(pairs.keys(), dtype=np.int64, count=len(pairs))
+                    pairs[left * self.size + right] = rank
+        return pairs
+
+    @cached_property
+    def sorted_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same ranks as two arrays, in order of the pairs."""
+        keys = np.fromiter(self.pairs.keys(), dtype=np.int64, count=len(self.pairs))
         order = np.argsort(keys)
-        self.pair_keys = keys[order]
-        self.pair_ranks = np.fromiter(pairs.values(), dtype=np.int64, count=len(pairs))[order]
-        self.pairs = pairs
-        self._forget()
+        return keys[order], np.fromiter(self.pairs.values(), dtype=np.int64, count=len(keys))[order]
 
     def _forget(self) -> None:
         self.cache: dict[str, int] = {}
@@ -144,9 +151,10 @@ class Encoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of merging two tokens; the vocabulary's size where they don't merge."""
+        known, ranks = self.sorted_pairs
         keys = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], self.size)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], self.size)
 
     def _merge_rows(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge pieces of equal length, one in each row; ids padded with -1, and their counts."""
