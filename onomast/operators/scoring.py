@@ -17,7 +17,7 @@ sort-merge join with skew splitting otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.functions.decisions import blend, decide_label, display_label, hash_probabilities, shares
@@ -251,6 +251,21 @@ def route_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def route_summary_by_country(enriched: DataFrame, country: str = "country") -> DataFrame:
+    """Per (country, route, displayed label): rows, invalid names, distinct keys, mean confidence and share of the country.
+
+    Many rows outside the dictionary's route show where it covers names poorly.
+    """
+    found = enriched.groupBy(country, "prediction_source", "gender").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("normalized_name") == "").alias("invalid_rows"),
+        F.count_distinct("normalized_name").alias("distinct_keys"),
+        F.avg("gender_confidence").alias("mean_confidence"),
+    )
+    # A few rows for each country, so the window is small.
+    return found.withColumn("country_share", F.col("rows") / F.sum("rows").over(Window.partitionBy(country)))
+
+
 def table_preview(df: DataFrame, order_column: str, rows: int = 20) -> DataFrame:
     """The first rows by ``order_column`` with the table's row and column counts."""
     n = df.count()

@@ -354,6 +354,18 @@ def enrich_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.route_summary(enriched)
 
 
+def route_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled user table summarised by country, route and label."""
+    enriched = S.enrich(_read(spark, data_dir, "contact_records"), "full_name", _dictionary(spark, data_dir))
+    return S.route_summary_by_country(enriched)
+
+
+def disputed_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Dictionary names whose stored label most reviewers contradict."""
+    evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings)
+    return E.disputed_entries(evaluation, _dictionary_lazy(spark, data_dir, settings), settings)
+
+
 # ---------------------------------------------------------------------------
 # Evaluation against reviewed names, hash stand-in model
 
