@@ -14,13 +14,16 @@ is built in two hash aggregations with map-side combining:
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.functions.decisions import resolve_evidence, shares
 from onomast.operators.evidence import score_sums, source_name
 from onomast.operators.ranking import row_number_by
-from onomast.settings import DEFAULT, LABELS, Settings
+from onomast.settings import DEFAULT, LABELS, ROUTE_DICTIONARY, ROUTE_MIXED, ROUTE_MODEL, Settings
 from onomast.sources.scan import classified_lines, distinct_lines
 
 DICTIONARY_SCHEMA = (
@@ -152,3 +155,91 @@ def label_index(dictionary: DataFrame) -> DataFrame:
     labels = dictionary.select("label").distinct()
     order = Window.orderBy("label")
     return labels.select("label", (F.row_number().over(order) - 1).cast("int").alias("index"))
+
+
+def dictionary_changes(old: DataFrame, new: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Names whose label or scoring route differs between two dictionaries.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the ``old_`` and ``new_``
+    columns hold each side's label, route, confidence and weight.
+    """
+
+    def side(dictionary: DataFrame, prefix: str) -> DataFrame:
+        names = [F.col(c).alias(f"{prefix}_{c}") for c in ("label", "confidence", "weight")]
+        return dictionary.select("name_key", *names)
+
+    def route(prefix: str) -> Column:
+        confidence = F.col(f"{prefix}_confidence")
+        strong = F.when(confidence >= settings.min_confidence, ROUTE_DICTIONARY).otherwise(ROUTE_MIXED)
+        return F.when(confidence.isNull(), ROUTE_MODEL).otherwise(strong)
+
+    both = side(old, "old").join(side(new, "new"), "name_key", "full")
+    both = both.withColumns({"old_route": route("old"), "new_route": route("new")})
+    change = F.when(F.col("old_label").isNull(), "added").when(F.col("new_label").isNull(), "removed").otherwise("changed")
+    fields = [f"{prefix}_{c}" for c in ("label", "route", "confidence", "weight") for prefix in ("old", "new")]
+    moved = ~F.col("old_label").eqNullSafe(F.col("new_label")) | (F.col("old_route") != F.col("new_route"))
+    return both.where(moved).select("name_key", change.alias("change"), *fields)
+
+
+def file_influence(observations: DataFrame, files: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What the dictionary would lose without each of ``files`` (``file_name``).
+
+    The other files' evidence on a name is summed up without the file's own, not
+    found by subtraction, so that small weights beside large ones stay exact. A
+    name has one row per file here, however many lines hold it.
+    """
+    scores = ["male_score", "female_score", "both_score"]
+    own = observations.groupBy("file_name", "name_key").agg(*score_sums(F.col("label"), F.col("weight")))
+    ahead = Window.partitionBy("name_key").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    behind = Window.partitionBy("name_key").orderBy(F.desc("file_name")).rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0.0)
+    others = {f"other_{c}": F.coalesce(F.sum(c).over(ahead), none) + F.coalesce(F.sum(c).over(behind), none) for c in scores}
+    rest = [F.col(c) for c in others]
+    limits = (settings.unisex_margin, settings.both_threshold)
+    label = resolve_evidence(*[F.col(c) + F.col(f"other_{c}") for c in scores], *limits).label
+    lost = rest[0] + rest[1] + rest[2] <= 0
+    per_file = (
+        own.withColumns(others)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(lost).alias("lost_keys"),
+            F.count_if(~lost & (label != resolve_evidence(*rest, *limits).label)).alias("changed_labels"),
+            F.sum(F.col("male_score") + F.col("female_score") + F.col("both_score")).alias("file_weight"),
+        )
+    )
+    joined = files.select("file_name").join(per_file, "file_name", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("keys", "lost_keys", "changed_labels")]
+    # One row per file, so an unpartitioned window is cheap.
+    share = F.coalesce(F.try_divide("file_weight", F.sum("file_weight").over(Window.partitionBy())), none)
+    return joined.select("file_name", *counts, share.alias("weight_share"))
+
+
+def _without_accents(name: Column) -> Column:
+    """The name in canonical decomposition, without nonspacing marks; Spark has no such function."""
+
+    def fold(names: pd.Series) -> pd.Series:
+        apart = names.str.normalize("NFD")
+        return apart.map(lambda text: "".join(c for c in text if unicodedata.category(c) != "Mn"))
+
+    return F.pandas_udf(fold, "string")(name)
+
+
+def split_spellings(dictionary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Entries that differ only in accents, with the label that their evidence gives together."""
+    pooled = (
+        dictionary.withColumn("folded_key", _without_accents(F.col("name_key")))
+        .groupBy("folded_key")
+        .agg(
+            F.sort_array(F.collect_list("name_key")).alias("spellings"),
+            (F.min("label") != F.max("label")).alias("labels_differ"),
+            *[F.sum(c).alias(c) for c in ("weight", "male_score", "female_score", "both_score")],
+        )
+        .where(F.size("spellings") > 1)
+    )
+    decision = resolve_evidence(
+        F.col("male_score"), F.col("female_score"), F.col("both_score"), settings.unisex_margin, settings.both_threshold
+    )
+    return pooled.select(
+        "folded_key", "spellings", "labels_differ", "weight", decision.label.alias("pooled_label"), decision.confidence.alias("pooled_confidence")
+    )

@@ -10,6 +10,8 @@ back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ from onomast.operators import model as M
 from onomast.operators import sampling as SP
 from onomast.operators import scoring as S
 from onomast.plans import training as TR
-from onomast.plans.bundle import load_bundle, save_bundle
+from onomast.plans.bundle import Bundle, load_bundle, save_bundle
 from onomast.session import new_run_dir, read_table, spread, write_table
 from onomast.settings import DEFAULT, Settings
 from onomast.sources import files as FL
 from onomast.sources import scan as SC
+from onomast.sources import stored as SF
 from onomast.sources.csv import write_csv
 from onomast.streaming import incremental as INC
 from onomast.streaming import streams as ST
@@ -52,6 +55,18 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _read(spark, data_dir, "label_files"), _read(spark, data_dir, "file_rows")
 
 
+# ---------------------------------------------------------------------------
+# Stored files
+
+
+def load_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse whole stored files; writes the line table and the file listing that the other jobs read."""
+    stored = _read(spark, data_dir, "stored_files")
+    run = new_run_dir(spark, "load_label_files")
+    write_table(SF.listing(stored), f"{run}/label_files.parquet")
+    return write_table(SF.line_table(stored), f"{run}/file_rows.parquet")
+
+
 # ---------------------------------------------------------------------------
 # Folder profiling
 
@@ -265,6 +280,30 @@ def hard_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.hard_examples(_dictionary_lazy(spark, data_dir))
 
 
+def dictionary_diff(
+    spark: SparkSession,
+    data_dir: str,
+    mark: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Names whose label or route changed through the lines that landed from ``mark`` on."""
+    label_files, file_rows = _inputs(spark, data_dir)
+    old = D.build_dictionary(label_files, file_rows.where(F.col("loaded_at") < F.lit(mark)), settings)
+    return D.dictionary_changes(old, D.build_dictionary(label_files, file_rows, settings), settings)
+
+
+def file_influence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How many names each usable file alone keeps in the dictionary, or gives their label."""
+    label_files, file_rows = _inputs(spark, data_dir)
+    usable = FL.file_schemas(label_files, file_rows, settings).where("usable")
+    return D.file_influence(SC.valid_observations(label_files, file_rows, settings), usable, settings)
+
+
+def split_spellings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Names whose evidence is split over entries that differ only in accents."""
+    return D.split_spellings(_dictionary_lazy(spark, data_dir, settings), settings)
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model class index of each label."""
     return D.label_index(_dictionary_lazy(spark, data_dir))
@@ -416,14 +455,8 @@ def honest_hybrid_evaluation(spark: SparkSession, data_dir: str, settings: Setti
 # Enrichment of a user table through a saved bundle
 
 
-def _enrich_through_bundle(
-    spark: SparkSession, data_dir: str, model, settings: Settings, job: str, dictionary: DataFrame | None = None
-) -> DataFrame:
-    if dictionary is None:
-        dictionary = _dictionary(spark, data_dir, settings)
+def _enrich_through_bundle(spark: SparkSession, data_dir: str, bundle: Bundle, job: str) -> DataFrame:
     run = new_run_dir(spark, job)
-    save_bundle(spark, f"{run}/bundle", dictionary, model, settings)
-    bundle = load_bundle(spark, f"{run}/bundle")
     records = _read(spark, data_dir, "contact_records")
     enriched = S.enrich(records, "full_name", bundle.dictionary, bundle.model, bundle.settings)
     enriched = write_table(enriched, f"{run}/contact_records_enriched")
@@ -437,7 +470,10 @@ def enrich_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     The dictionary and the hash stand-in model are saved as a bundle and
     loaded back before scoring, as a separate scoring run would.
     """
-    return _enrich_through_bundle(spark, data_dir, S.HashModel(), settings, "enrich_table")
+    path = save_bundle(
+        spark, f"{new_run_dir(spark, 'enrich_table')}/bundle", _dictionary(spark, data_dir, settings), S.HashModel(), settings
+    )
+    return _enrich_through_bundle(spark, data_dir, load_bundle(spark, path), "enrich_table")
 
 
 def csv_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -477,11 +513,16 @@ def balanced_weights(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def _fitted(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, M.FallbackModel, str]:
+    """The dictionary, the model fitted on it, and the path of the bundle that holds both."""
     dictionary = _dictionary(spark, data_dir, settings)
     model = M.fit_classifier(dictionary.select("name_key", "label", "weight"), settings)
-    run = new_run_dir(spark, "fit_classifier")
-    M.save_model(model, f"{run}/model", spark)
-    return dictionary, model, run
+    path = save_bundle(spark, f"{new_run_dir(spark, 'fit_classifier')}/bundle", dictionary, model, settings)
+    return dictionary, model, path
+
+
+def _bundle(spark: SparkSession, data_dir: str, settings: Settings, path: str | None) -> Bundle:
+    """The bundle saved at ``path``; without one, a bundle that is trained and saved first."""
+    return load_bundle(spark, path or _fitted(spark, data_dir, settings)[2])
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -496,9 +537,11 @@ def fit_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def model_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, bundle: str | None = None
+) -> DataFrame:
     """Fitted-model probabilities and argmax label for every reviewed name's key."""
-    _, model, _ = _fitted(spark, data_dir, settings)
+    model = _bundle(spark, data_dir, settings, bundle).model
     keys = (
         _read(spark, data_dir, "gold_labels")
         .select(T.normalize_lookup(F.col("name"), settings.first_token_only).alias("name_key"))
@@ -514,9 +557,11 @@ def model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def model_only_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def model_only_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, bundle: str | None = None
+) -> DataFrame:
     """Quality of the fitted model alone on reviewed names, by argmax."""
-    _, model, _ = _fitted(spark, data_dir, settings)
+    model = _bundle(spark, data_dir, settings, bundle).model
     evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings).filter(F.col("name_key") != "")
     scored = model.score(evaluation)
     scored = scored.withColumn(
@@ -525,10 +570,43 @@ def model_only_metrics(spark: SparkSession, data_dir: str, settings: Settings =
     return E.model_only_metrics(scored)
 
 
-def enrich_with_trained_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Every user record labelled through the saved dictionary and the trained model."""
-    dictionary, model, _ = _fitted(spark, data_dir, settings)
-    return _enrich_through_bundle(spark, data_dir, model, settings, "enrich_with_trained_model", dictionary)
+def enrich_with_trained_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, bundle: str | None = None
+) -> DataFrame:
+    """Every user record labelled through a saved dictionary and trained model."""
+    return _enrich_through_bundle(spark, data_dir, _bundle(spark, data_dir, settings, bundle), "enrich_with_trained_model")
+
+
+def enrich_with_trained_model_stream(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, bundle: str | None = None, out: str | None = None
+) -> DataFrame:
+    """User records labelled as they arrive, through one saved bundle.
+
+    A run that is given an earlier run's ``bundle`` and ``out`` goes on where that one stopped.
+    """
+    saved = _bundle(spark, data_dir, settings, bundle)
+    return ST.enrich_stream(
+        spark,
+        f"{data_dir.rstrip('/')}/contact_records.parquet",
+        "full_name",
+        saved.dictionary,
+        saved.model,
+        out or new_run_dir(spark, "enrich_with_trained_model_stream"),
+        saved.settings,
+    )
+
+
+def score_lists_from_bundle(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, bundle: str | None = None
+) -> DataFrame:
+    """A record for every name in every pasted list, through a saved bundle; also written as CSV."""
+    saved = _bundle(spark, data_dir, settings, bundle)
+    run = new_run_dir(spark, "score_lists_from_bundle")
+    lists = _read(spark, data_dir, "pasted_lists")
+    records = S.score_name_lists(lists, saved.dictionary, saved.model, saved.settings)
+    records = write_table(records, f"{run}/records")
+    write_csv(records, f"{run}/pasted_lists_with_gender")
+    return records
 
 
 def bundle_roundtrip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -537,9 +615,8 @@ def bundle_roundtrip(spark: SparkSession, data_dir: str, settings: Settings = DE
     One row per distinct user-table key with the probabilities from the
     in-memory model and from the reloaded one.
     """
-    dictionary, model, run = _fitted(spark, data_dir, settings)
-    save_bundle(spark, f"{run}/bundle", dictionary, model, settings)
-    loaded = load_bundle(spark, f"{run}/bundle")
+    dictionary, model, path = _fitted(spark, data_dir, settings)
+    loaded = load_bundle(spark, path)
     keys = _contact_keys(spark, data_dir, settings)
     before = model.probabilities(keys)
     after = loaded.model.probabilities(keys).select(

@@ -1,9 +1,11 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs write, size-checked broadcasts, and the package on the executors."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,18 @@ from pyspark.sql import functions as F
 # Spark setting that overrides where jobs write their tables.
 OUTPUT_DIR_CONF = "spark.onomast.output.dir"
 
+PACKAGE = Path(__file__).resolve().parent
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need no copy installed."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        target = tempfile.mkdtemp(prefix="onomast-package-")
+        context.addPyFile(shutil.make_archive(f"{target}/onomast_package", "zip", PACKAGE.parent, PACKAGE.name))
+        _shipped.add(context.applicationId)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.

@@ -93,23 +93,8 @@ def expected_files_report(expected: DataFrame, label_files: DataFrame) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Dialect sniffing. The Python functions serve samples already on the driver
-# (a few lines of an upload); tables of samples use the native
-# :func:`dialect_columns`, which gives the same answers.
-
-
-def _decode(sample: bytes, settings: Settings) -> tuple[str, str]:
-    for encoding in settings.encodings:
-        try:
-            if encoding.startswith("utf-8"):
-                # A multi-byte character cut by the end of the sample is not an error.
-                text = codecs.getincrementaldecoder(encoding)().decode(sample, final=False)
-            else:
-                text = sample.decode(encoding)
-            return text, encoding
-        except UnicodeDecodeError:
-            continue
-    return sample.decode("latin1", errors="replace"), "latin1"
+# Dialect sniffing. :func:`sniff_delimiter` serves texts at hand in Python;
+# tables of samples use the native :func:`dialect_columns`, with the same rule.
 
 
 def _count_outside_quotes(line: str, delimiter: str) -> int:
@@ -143,14 +128,6 @@ def sniff_delimiter(text: str, settings: Settings = DEFAULT) -> str:
     return best
 
 
-def sniff_dialect(sample: bytes | None, settings: Settings = DEFAULT) -> tuple[str, str, bool]:
-    sample = bytes(sample or b"")
-    text, encoding = _decode(sample, settings)
-    if text.startswith("﻿"):
-        text = text[1:]
-    return encoding, sniff_delimiter(text, settings), sample.startswith(codecs.BOM_UTF8)
-
-
 # A multi-byte UTF-8 sequence cut by the end of a sample, in hex: a lead byte
 # of a 2-, 3- or 4-byte character followed by fewer continuation bytes than it
 # announces.
@@ -171,8 +148,10 @@ def _cp1252_char(byte: int) -> str:
         return chr(byte)
 
 
-_LATIN1_HIGH = "".join(chr(c) for c in range(0x80, 0xA0))
-_CP1252_HIGH = "".join(_cp1252_char(c) for c in range(0x80, 0xA0))
+# Bytes 0x80..0x9F read as Latin-1 and as Windows-1252; the bytes the code
+# page leaves undefined keep their Latin-1 control character.
+LATIN1_HIGH = "".join(chr(c) for c in range(0x80, 0xA0))
+CP1252_HIGH = "".join(_cp1252_char(c) for c in range(0x80, 0xA0))
 
 
 def dialect_columns(head: Column, settings: Settings = DEFAULT) -> dict[str, Column]:
@@ -199,7 +178,7 @@ def dialect_columns(head: Column, settings: Settings = DEFAULT) -> dict[str, Col
     latin = F.decode(sample, "ISO-8859-1")
     text = (
         F.when(utf8, F.decode(kept, "UTF-8"))
-        .when(cp1252, F.translate(latin, _LATIN1_HIGH, _CP1252_HIGH))
+        .when(cp1252, F.translate(latin, LATIN1_HIGH, CP1252_HIGH))
         .otherwise(latin)
     )
     text = F.regexp_replace(text, "^\uFEFF", "")

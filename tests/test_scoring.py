@@ -3,7 +3,10 @@ from pyspark.sql import functions as F
 
 from onomast.operators import dictionary as D
 from onomast.operators import scoring as S
-from onomast.session import read_table
+from onomast.plans import jobs
+from onomast.plans.bundle import save_bundle
+from onomast.session import new_run_dir, read_table
+from onomast.settings import DEFAULT
 
 
 def test_enrich_keeps_every_row_and_overwrites_gender(spark, small):
@@ -37,3 +40,14 @@ def test_pasted_lists_keep_order_and_invalid_pieces(spark):
     assert [(r.list_id, r.pos, r.input_name) for r in rows] == [(1, 0, "Ana"), (1, 1, "Bo"), (1, 2, "Cy"), (1, 3, "Ana"), (2, 0, "123"), (2, 1, "Ann")]
     assert rows[0][3:] == rows[3][3:]
     assert rows[4].notes == S.NOTE_INVALID and rows[4].both_probability == 1.0
+
+
+def test_lists_are_scored_from_a_saved_bundle_alone(spark, tmp_path):
+    rows = [("ana", "female", 9.0, "UCI", 0.0, 9.0, 0.0, 1.0)]
+    saved = save_bundle(spark, new_run_dir(spark, "test_saved"), spark.createDataFrame(rows, D.DICTIONARY_SCHEMA), S.HashModel(), DEFAULT)
+    # The folder holds neither files nor lines to build a dictionary from.
+    lists = spark.createDataFrame([(1, "Ana; Bo")], "list_id long, text string")
+    lists.write.parquet(str(tmp_path / "pasted_lists.parquet"))
+    got = jobs.score_lists_from_bundle(spark, str(tmp_path), bundle=saved).orderBy("pos").collect()
+    assert [(r.input_name, r.gender, r.prediction_source) for r in got][0] == ("Ana", "Female", "Dictionary")
+    assert got[1].prediction_source == "ML Model"
