@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-PACKAGE = Path(__file__).resolve().parents[1]
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that they need no copy installed."""
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        target = tempfile.mkdtemp(prefix="onomast-package-")
-        context.addPyFile(shutil.make_archive(f"{target}/onomast_package", "zip", PACKAGE.parent, PACKAGE.name))
-        _shipped.add(context.applicationId)
+from onomast.session import ship_package
 
 
 def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onomast.llm.arrow import ship_package
+from onomast.session import ship_package
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 4_096
