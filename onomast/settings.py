@@ -72,13 +72,12 @@ class Settings:
     max_both_share: float = 0.40
     pool_overdraw: float = 1.30
 
-    # Logistic regression. The optimiser stops when the objective changes by
-    # less than the tolerance; the iteration ceiling only guards against a
-    # run that never settles (heavy evidence weights need well over 1,000).
-    max_iter: int = 5000
-    tolerance: float = 1e-9
-    # Training rows per partition during the fit (each partition adds one
-    # dense gradient to every optimiser step).
+    # Logistic regression: it ends when a Newton step moves no name's class
+    # score by more than the tolerance. The ceiling only guards against a run
+    # that never settles; a few dozen steps are usual.
+    max_iter: int = 200
+    tolerance: float = 1e-3
+    # Training rows per partition during the fit.
     rows_per_fit_partition: int = 50_000
     # "rows" balances classes by row counts, "weight" by summed evidence weight.
     class_weight_mode: str = "rows"
