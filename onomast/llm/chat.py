@@ -10,7 +10,8 @@ Turns are rendered where they lie. Only then are a conversation's turns brought
 together, in order, as a stream: one conversation of any length is read piece by
 piece and never held whole.
 
-* A null role or text is an empty one; a null ``turn`` comes first.
+* A null role or text is an empty one; a null ``turn`` comes first. Turns with a null
+  ``conv_id`` make one conversation.
 * Turns with equal numbers are ordered by role, then text; repeated rows all stay.
 * An empty table gives an empty result; extra columns are ignored.
 """
@@ -21,12 +22,11 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onomast.llm.arrow import map_arrow, map_pandas
+from onomast.llm.arrow import map_arrow
 
 BEGIN, ROLE, TEXT, END = "<s>", "[INST]", "[/INST]", "</s>"
 _CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
@@ -98,7 +98,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
 class _Digest:
     """Running digests of one conversation, fed with its rendered turns."""
 
-    def __init__(self, conversation: int):
+    def __init__(self, conversation: int | None):
         self.conversation, self.turns, self.learned, self.characters = conversation, 0, 0, 0
         self.all, self.loss = hashlib.sha256(), hashlib.sha256()
 
@@ -118,26 +118,30 @@ class _Digest:
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation, read back from the rendered turns: their number and digest, and what the loss mask covers."""
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
-        for frame in frames:
+        for batch in batches:
             done = []
-            for conversation, rendered in zip(frame["conv_id"], frame["rendered"], strict=True):
+            for conversation, rendered in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if current is None or current.conversation != conversation:
                     if current is not None:
                         done.append(current.row())
                     current = _Digest(conversation)
                 current.add(rendered)
             if done:
-                yield pd.DataFrame(done, columns=columns)
+                yield table(done)
         if current is not None:
-            yield pd.DataFrame([current.row()], columns=columns)
+            yield table([current.row()])
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "rendered")
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_pandas(ordered, run, schema)
+    return map_arrow(ordered, run, schema)
 
 
 def round_trips(turns: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ the wanted similarity at all. So no link between components is lost, and a large
 group of near copies never becomes a set of all its pairs.
 
 * Null and empty texts have no paragraphs and stay as they are.
-* Of repeated rows with one document id, all occurrences but the first go.
+* Repeated rows are one document: what stays in one of them stays in all. Different
+  texts with one document id are told apart by ``text_hash``.
 * Extra columns are carried along; an empty table gives an empty result.
 """
 
@@ -41,6 +42,8 @@ SIMILARITY = 0.8
 RECALL = 0.999
 ROWS_PER_BAND = 3
 CHUNK_BYTES = 1_000_000
+# What says where a paragraph is.
+PLACE = ["doc_id", "text_hash", "line"]
 
 
 def band_count(similarity: float, recall: float = RECALL, rows: int = ROWS_PER_BAND) -> int:
@@ -55,14 +58,17 @@ def _multipliers(count: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, min_words: int, shingle_words: int, bands: int) -> DataFrame:
-    """One row per long enough paragraph: ``doc_id``, its number ``line``, ``key`` (equal for equal words), ``bands``, ``shingles``."""
+    """One row per long enough paragraph: where it is, ``key`` (equal for equal words), ``bands`` and ``shingles``.
+
+    ``doc_id``, ``text_hash`` (of the whole text) and ``line`` say where.
+    """
     factors, offsets = _multipliers(bands * ROWS_PER_BAND)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch, "text", CHUNK_BYTES):
                 rows, keys, hashes = [], [], []
-                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                for doc, mark, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
                     for line, content in enumerate((text or "").split("\n")):
                         words = content.lower().split()
                         if len(words) < min_words:
@@ -72,15 +78,16 @@ def signatures(docs: DataFrame, min_words: int, shingle_words: int, bands: int)
                         mixed = each[: len(each) - shingle_words + 1].copy() if len(each) >= shingle_words else each[:1].copy()
                         for k in range(1, min(shingle_words, len(each))):
                             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(mixed)]
-                        rows.append((doc, line))
+                        rows.append((doc, mark, line))
                         keys.append(xxhash.xxh3_128_digest(raw))
                         hashes.append(np.unique(mixed))
                 if rows:
                     yield _signed(rows, keys, hashes, factors, offsets, bands)
 
     hash64 = xxhash.xxh3_64_intdigest
-    schema = "doc_id long, line int, key binary, bands array<long>, shingles array<long>"
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")), run, schema)
+    schema = "doc_id long, text_hash long, line int, key binary, bands array<long>, shingles array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    return map_arrow(texts, run, schema)
 
 
 def _signed(rows, keys, hashes, factors, offsets, bands) -> pa.RecordBatch:
@@ -92,15 +99,16 @@ def _signed(rows, keys, hashes, factors, offsets, bands) -> pa.RecordBatch:
     mixed = np.zeros((len(rows), bands), dtype=np.uint64)
     for row in range(ROWS_PER_BAND):
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + signature[:, row::ROWS_PER_BAND]
-    doc, line = zip(*rows, strict=True)
+    doc, mark, line = zip(*rows, strict=True)
     columns = [
         pa.array(doc, type=pa.int64()),
+        pa.array(mark, type=pa.int64()),
         pa.array(line, type=pa.int32()),
         pa.array(keys, type=pa.binary()),
         list_column(mixed.reshape(-1).view(np.int64), np.full(len(rows), bands)),
         list_column(flat.view(np.int64), counts),
     ]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "key", "bands", "shingles"])
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "line", "key", "bands", "shingles"])
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -149,15 +157,15 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """One row per paragraph that has a near or exact copy elsewhere.
 
-    ``doc_id``, ``line`` (from 0), ``class_id`` (equal for all copies) and
-    ``removed`` (false for the occurrence that stays).
+    ``doc_id``, ``text_hash``, ``line`` (from 0), ``class_id`` (equal for all
+    copies) and ``removed`` (false for the occurrence that stays).
     """
     folder = new_run_dir(docs.sparkSession, "paragraphs")
     found = write_table(signatures(docs, min_words, shingle_words, band_count(similarity)), f"{folder}/signatures")
     # A node is one distinct paragraph. Its number is unique and stays fixed once written.
     nodes = write_table(
         found.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()),
         f"{folder}/nodes",
     )
@@ -170,9 +178,10 @@ def repeated_paragraphs(
     centres = centres.select("band", "value", (-F.col("top.col2")).alias("centre"))
     members = write_table(met.drop("n").join(centres, ["band", "value"]), f"{folder}/members")
     near = members.select("node").distinct()
-    firsts = nodes.join(near, "node", "left_semi").select("node", "first.doc_id", "first.line")
+    firsts = nodes.join(near, "node", "left_semi").select("node", F.col("key").alias("first_key"), "first")
+    is_first = (F.col("key") == F.col("first_key")) & F.struct(*PLACE).eqNullSafe(F.col("first"))
     shingles = write_table(
-        found.select("doc_id", "line", "shingles").join(firsts, ["doc_id", "line"]).dropDuplicates(["node"]).select("node", "shingles"),
+        found.join(firsts, is_first).select("node", "shingles").dropDuplicates(["node"]),
         f"{folder}/shingles",
     )
     stars = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
@@ -188,12 +197,10 @@ def repeated_paragraphs(
     named = nodes.select("node", "key", "copies").join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
     linked = roots.select(F.col("root").alias("node")).distinct().withColumn("linked", F.lit(True))
     named = named.join(linked, "node", "left").where("copies > 1 OR root IS NOT NULL OR linked")
-    spread = found.select("doc_id", "line", "key").join(named.select("key", "class_id"), "key")
+    spread = found.select(*PLACE, "key").join(named.select("key", "class_id"), "key")
     spread = write_table(spread.drop("key"), f"{folder}/classes")
-    kept = spread.groupBy("class_id").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
-    return spread.join(kept, "class_id").select(
-        "doc_id", "line", "class_id", (F.struct("doc_id", "line") != F.col("kept")).alias("removed")
-    )
+    kept = spread.groupBy("class_id").agg(F.min(F.struct(*PLACE)).alias("kept"))
+    return spread.join(kept, "class_id").select(*PLACE, "class_id", (F.struct(*PLACE) != F.col("kept")).alias("removed"))
 
 
 def without_repeats(docs: DataFrame, **options) -> DataFrame:
@@ -204,12 +211,12 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
     gone = (
         repeated_paragraphs(docs, **options)
         .where("removed")
-        .groupBy(F.col("doc_id").alias("_doc"))
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("line").alias("_gone"))
     )
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
+    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left")
     joined = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
     joined = joined.where(F.col("_gone").isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:

@@ -15,7 +15,8 @@ block's links are reduced to one star per component before they leave the task.
 
 * Null and empty texts have fingerprint zero and link like any other.
 * Fewer words than the shingle length make one shingle of all the words.
-* Repeated rows and ties: the smallest document id names a component.
+* Ties: the smallest document id names a component. Repeated rows are one document
+  and stay or go together; different texts with one id are judged each on its own.
 * Extra columns of the input are ignored; an empty table gives an empty result.
 """
 
@@ -61,14 +62,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``simhash``, the fingerprint as a signed 64-bit number."""
+    """``doc_id``, ``text_hash`` and ``simhash``, the fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))], names=["doc_id", "simhash"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(marks.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "simhash"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, simhash long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return map_arrow(texts, run, "doc_id long, text_hash long, simhash long")
 
 
 class Forest:
@@ -211,7 +214,7 @@ def fingerprint_links(marks: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (hex digits) and ``component_id``.
+    """One row per document: ``doc_id``, ``fingerprint`` (hex digits), ``component_id`` and ``text_hash``.
 
     The component is named by the smallest ``doc_id`` that can be reached over links.
     """
@@ -225,12 +228,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         f"{folder}/components",
     )
     return prints.join(named, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id stays."""
     groups = near_duplicates(docs, shingle_words, max_distance)
-    removed = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_removed")).distinct()
-    return docs.join(removed, docs["doc_id"] == removed["_removed"], "left_anti")
+    removed = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(removed, (docs["doc_id"] == removed["_doc"]) & (F.xxhash64(docs["text"]) == removed["_hash"]), "left_anti")

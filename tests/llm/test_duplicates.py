@@ -80,6 +80,15 @@ def test_repeated_passages(documents):
         assert (kept.get(doc) or "") == "\n".join(left)
 
 
+def test_texts_that_share_an_id(documents):
+    one, two, three = (" ".join(words(i, 60)) for i in (31, 32, 33))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (5, three)]
+    left = sorted(r.text for r in simhash.one_per_group(documents(rows[:4])).collect())
+    assert left == sorted([one, one, two])
+    left = [(r.doc_id, r.text) for r in paragraphs.without_repeats(documents(rows)).collect()]
+    assert sorted(left, key=str) == sorted([(1, one), (1, one), (None, two), (None, three)], key=str)
+
+
 def test_no_documents(documents):
     assert paragraphs.repeated_paragraphs(documents([])).count() == 0
     assert paragraphs.without_repeats(documents([])).count() == 0

@@ -21,6 +21,7 @@ def test_conversations_read_back(turns):
 
 def test_conversation_digests(spark):
     rows = [(1, 1, "assistant", "</s>é"), (1, 0, "user", None), (2, None, None, "x"), (2, 0, "assistant", "b"), (2, 0, "assistant", "b")]
+    rows += [(None, 0, "user", "x"), (None, 1, "assistant", "y")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in chat.round_trips(table).collect()}
 
@@ -29,6 +30,7 @@ def test_conversation_digests(spark):
 
     assert got[1][1:5] == (2, digest("user\n\nassistant\n</s>é\n"), 5, digest("</s>é"))
     assert got[2][1:5] == (3, digest("\nx\n" + "assistant\nb\n" * 2), 2, digest("bb"))
+    assert got[None][1:5] == (2, digest("user\nx\nassistant\ny\n"), 1, digest("y")) and len(got) == 3
     assert chat.round_trips(table.limit(0)).count() == 0
 
 
