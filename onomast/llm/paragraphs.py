@@ -11,8 +11,9 @@ links are clustered by connected components. In each class the first occurrence
 Paragraphs with equal words are merged before the banding, so thousands of
 copies cost one signature. In a band's bucket every member is first compared
 with the bucket's most central one. Members that this leaves in different
-components are then compared with each other where their rarest shingles allow
-the wanted similarity at all. So no link between components is lost, and a large
+components are compared where their rarest shingles allow the wanted similarity
+at all: first with the least edited member that has the same rare shingle, then,
+if still in different components, with each other. So no link between components is lost, and a large
 group of near copies never becomes a set of all its pairs.
 
 * Null and empty texts have no paragraphs and stay as they are.
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.llm.arrow import list_column, map_arrow, slices_by_size
@@ -40,7 +41,8 @@ MIN_WORDS = 40
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-ROWS_PER_BAND = 3
+# More rows in a band mean fewer chance collisions, and more bands for the same recall.
+ROWS_PER_BAND = 4
 CHUNK_BYTES = 1_000_000
 # What says where a paragraph is.
 PLACE = ["doc_id", "text_hash", "line"]
@@ -125,12 +127,12 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     )
 
 
-def _close_pairs(apart: DataFrame, shingles: DataFrame, similarity: float, folder: str) -> DataFrame:
-    """Pairs (``a``, ``b``) with different roots that may be similar enough; none that is gets lost.
+def _rare_shingles(apart: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The shingles by which sets (``node``, ``root``, ``size``) must meet if they are similar enough.
 
     Each set's shingles are ordered from rare to common. Of two similar sets,
     the first shingle that they share stands so early in both that enough can
-    still follow it.
+    still follow it: ``left`` counts what does, itself included.
     """
     sets = shingles.join(apart, "node").withColumn("size", F.size("shingles"))
     single = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
@@ -138,8 +140,18 @@ def _close_pairs(apart: DataFrame, shingles: DataFrame, similarity: float, folde
     ordered = single.join(counts, "shingle").groupBy("node", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
     early = F.slice("found", 1, F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1)
     early = ordered.select("node", "root", "size", F.posexplode(early).alias("place", "at"))
-    early = early.where("at.n > 1").select("node", "root", "size", "at.shingle", (F.col("size") - F.col("place")).alias("left"))
-    early = write_table(early, f"{folder}/early")
+    return early.where("at.n > 1").select("node", "root", "size", "at.shingle", (F.col("size") - F.col("place")).alias("left"))
+
+
+def _central_pairs(early: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each rare shingle's least edited set with the shingle's other sets."""
+    top = early.groupBy("shingle").agg(F.max(F.struct("left", (-F.col("node")).alias("last"), "root")).alias("top"))
+    met = early.join(top, "shingle").where("root <> top.root")
+    return met.select((-F.col("top.last")).alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _close_pairs(early: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) with different roots that may be similar enough; none that is gets lost."""
     meeting = early.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     early = early.join(meeting.select("shingle"), "shingle", "left_semi")
     other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left")])
@@ -152,6 +164,10 @@ def _close_pairs(apart: DataFrame, shingles: DataFrame, similarity: float, folde
     )
 
 
+def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def repeated_paragraphs(
     docs: DataFrame, min_words: int = MIN_WORDS, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -170,16 +186,16 @@ def repeated_paragraphs(
         f"{folder}/nodes",
     )
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = write_table(banded.join(shared, ["band", "value"]), f"{folder}/met")
+    bucket = Window.partitionBy("band", "value")
+    met = write_table(banded.withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1"), f"{folder}/met")
     # A bucket's centre is the member that meets most others in all its buckets: the least edited of near copies.
     weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
     centres = met.join(weights, "node").groupBy("band", "value").agg(F.max(F.struct("weight", -F.col("node"))).alias("top"))
     centres = centres.select("band", "value", (-F.col("top.col2")).alias("centre"))
     members = write_table(met.drop("n").join(centres, ["band", "value"]), f"{folder}/members")
     near = members.select("node").distinct()
-    firsts = nodes.join(near, "node", "left_semi").select("node", F.col("key").alias("first_key"), "first")
-    is_first = (F.col("key") == F.col("first_key")) & F.struct(*PLACE).eqNullSafe(F.col("first"))
+    firsts = nodes.join(near, "node", "left_semi").select("node", "first")
+    is_first = F.struct(*PLACE) == F.col("first")
     shingles = write_table(
         found.join(firsts, is_first).select("node", "shingles").dropDuplicates(["node"]),
         f"{folder}/shingles",
@@ -188,12 +204,16 @@ def repeated_paragraphs(
     links = write_table(_verified(stars, shingles, similarity), f"{folder}/stars")
     roots = write_table(components(links, "a", "b"), f"{folder}/star_roots")
     # What the stars left apart: members of a bucket that are in different components.
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = _rooted(members, roots)
     mixed = placed.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     apart = placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").select("node", "root").distinct()
-    rest = _close_pairs(write_table(apart, f"{folder}/apart"), shingles, similarity, folder)
-    more = write_table(_verified(rest, shingles, similarity), f"{folder}/rest")
-    roots = components(links.unionByName(more), "a", "b")
+    apart = write_table(apart, f"{folder}/apart")
+    early = write_table(_rare_shingles(apart, shingles, similarity), f"{folder}/early")
+    more = write_table(_verified(_central_pairs(early), shingles, similarity), f"{folder}/central")
+    links = links.unionByName(more)
+    early = _rooted(early.drop("root"), write_table(components(links, "a", "b"), f"{folder}/central_roots"))
+    rest = write_table(_verified(_close_pairs(early, similarity), shingles, similarity), f"{folder}/rest")
+    roots = components(links.unionByName(rest), "a", "b")
     named = nodes.select("node", "key", "copies").join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
     linked = roots.select(F.col("root").alias("node")).distinct().withColumn("linked", F.lit(True))
     named = named.join(linked, "node", "left").where("copies > 1 OR root IS NOT NULL OR linked")
