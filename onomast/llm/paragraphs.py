@@ -1,10 +1,21 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
-A paragraph is a line of a document. Paragraphs with at least ``min_words``
-words take part: shorter ones, such as headings and licence lines, repeat
-legitimately. Their sets of word shingles get a MinHash signature whose bands
-are tuned for high recall at the wanted similarity. Paragraphs that collide in a
-band are joined, their exact Jaccard similarity is verified, and the verified
+A paragraph has at least ``min_words`` words: a single shorter line, such as a
+heading or a licence line, repeats legitimately. It is a long enough line, or
+several shorter lines in a row, as in wrapped prose, dialogue and lists. Blank
+lines do not end such a run. It is read in two ways:
+
+* From each of its lines on, as many lines as make up ``min_words`` words are a
+  paragraph that only exact copies match. So lines that repeat word for word are
+  found whatever stands around them, and a long passage gives a row for each line
+  that such a paragraph starts at.
+* It is cut into pieces, after lines whose hash says so, which near copies match
+  too. Equal lines are cut alike in every document, from the first cut they share.
+  Near copies of a piece have its first and last line, so no neighbour goes with them.
+
+The sets of word shingles of long lines and pieces get a MinHash signature whose
+bands are tuned for high recall at the wanted similarity. Paragraphs that collide
+in a band are joined, their exact Jaccard similarity is verified, and the verified
 links are clustered by connected components. In each class the first occurrence
 (smallest document id, then position) stays, and every other one is removed.
 
@@ -43,9 +54,11 @@ SIMILARITY = 0.8
 RECALL = 0.999
 # More rows in a band mean fewer chance collisions, and more bands for the same recall.
 ROWS_PER_BAND = 4
+# One in so many short lines may end a piece.
+CUT_LINES = 3
 CHUNK_BYTES = 1_000_000
 # What says where a paragraph is.
-PLACE = ["doc_id", "text_hash", "line"]
+PLACE = ["doc_id", "text_hash", "line", "lines"]
 
 
 def band_count(similarity: float, recall: float = RECALL, rows: int = ROWS_PER_BAND) -> int:
@@ -59,35 +72,95 @@ def _multipliers(count: int) -> np.ndarray:
     return np.array(words, dtype=np.uint64).reshape(2, count)
 
 
+def _pieces(run: list[tuple[int, list[str]]], min_words: int) -> Iterator[tuple[int, int]]:
+    """Where the pieces of a run of short lines start and end."""
+    start, held = 0, 0
+    for at, (_, words) in enumerate(run, 1):
+        held += len(words)
+        if held >= min_words and (at == len(run) or xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) % CUT_LINES == 0):
+            yield start, at
+            start, held = at, 0
+
+
+def _windows(run: list[tuple[int, list[str]]], min_words: int) -> Iterator[tuple[int, int]]:
+    """From each line of a run, where the fewest lines with enough words start and end."""
+    end, held = 0, 0
+    for start, (_, words) in enumerate(run):
+        while held < min_words and end < len(run):
+            held += len(run[end][1])
+            end += 1
+        if held < min_words:
+            return
+        yield start, end
+        held -= len(words)
+
+
+def split_paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, bytes, int | None]]:
+    """First line, number of lines, words and edge of each paragraph.
+
+    Near copies have equal edges: 0 for a long line, and a hash of the first and last
+    line for a piece. Paragraphs that only exact copies match have none.
+    """
+    run: list[tuple[int, list[str]]] = []
+
+    def of_run() -> Iterator[tuple[int, int, bytes, int | None]]:
+        pieces = set(_pieces(run, min_words))
+        ends: dict[bytes, int] = {}
+        for start, end in sorted(pieces.union(_windows(run, min_words))):
+            raw = " ".join([w for _, words in run[start:end] for w in words]).encode("utf-8", "surrogatepass")
+            edge = None
+            if (start, end) in pieces:
+                edge = xxhash.xxh3_64_intdigest("\n".join([*run[start][1], "", *run[end - 1][1]]).encode("utf-8", "surrogatepass"))
+            # Lines that repeat at once overlap with their own copy, which is no second occurrence.
+            if edge is not None or ends.get(raw, 0) <= start:
+                ends[raw] = end
+                yield run[start][0], run[end - 1][0] - run[start][0] + 1, raw, edge
+
+    for line, content in enumerate(text.split("\n")):
+        words = content.lower().split()
+        if len(words) >= min_words:
+            yield from of_run()
+            run.clear()
+            yield line, 1, " ".join(words).encode("utf-8", "surrogatepass"), 0
+        elif words:
+            run.append((line, words))
+    yield from of_run()
+
+
 def signatures(docs: DataFrame, min_words: int, shingle_words: int, bands: int) -> DataFrame:
-    """One row per long enough paragraph: where it is, ``key`` (equal for equal words), ``bands`` and ``shingles``.
+    """One row per paragraph: where it is, ``key`` (equal for equal words), ``bands`` and ``shingles``.
 
-    ``doc_id``, ``text_hash`` (of the whole text) and ``line`` say where.
+    ``doc_id``, ``text_hash`` (of the whole text), ``line`` and ``lines`` (how many) say where.
+    Paragraphs that only exact copies match have no bands and shingles.
     """
     factors, offsets = _multipliers(bands * ROWS_PER_BAND)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch, "text", CHUNK_BYTES):
-                rows, keys, hashes = [], [], []
+                rows, keys, hashes, exact = [], [], [], []
                 for doc, mark, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    for line, content in enumerate((text or "").split("\n")):
-                        words = content.lower().split()
-                        if len(words) < min_words:
+                    for line, lines, raw, edge in split_paragraphs(text or "", min_words):
+                        key = xxhash.xxh3_128_digest(raw)
+                        if edge is None:
+                            exact.append((doc, mark, line, lines, key))
                             continue
-                        raw = " ".join(words).encode("utf-8", "surrogatepass")
                         each = np.array([hash64(w) for w in raw.split(b" ")], dtype=np.uint64)
                         mixed = each[: len(each) - shingle_words + 1].copy() if len(each) >= shingle_words else each[:1].copy()
                         for k in range(1, min(shingle_words, len(each))):
                             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(mixed)]
-                        rows.append((doc, mark, line))
-                        keys.append(xxhash.xxh3_128_digest(raw))
-                        hashes.append(np.unique(mixed))
+                        rows.append((doc, mark, line, lines))
+                        keys.append(key)
+                        hashes.append(np.unique(mixed ^ np.uint64(edge)))
                 if rows:
                     yield _signed(rows, keys, hashes, factors, offsets, bands)
+                if exact:
+                    *places, keys = zip(*exact, strict=True)
+                    nothing = list_column(np.zeros(0, dtype=np.int64), np.zeros(len(exact), dtype=np.int64))
+                    yield _batch(places, keys, nothing, nothing)
 
     hash64 = xxhash.xxh3_64_intdigest
-    schema = "doc_id long, text_hash long, line int, key binary, bands array<long>, shingles array<long>"
+    schema = "doc_id long, text_hash long, line int, lines int, key binary, bands array<long>, shingles array<long>"
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     return map_arrow(texts, run, schema)
 
@@ -101,16 +174,14 @@ def _signed(rows, keys, hashes, factors, offsets, bands) -> pa.RecordBatch:
     mixed = np.zeros((len(rows), bands), dtype=np.uint64)
     for row in range(ROWS_PER_BAND):
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + signature[:, row::ROWS_PER_BAND]
-    doc, mark, line = zip(*rows, strict=True)
-    columns = [
-        pa.array(doc, type=pa.int64()),
-        pa.array(mark, type=pa.int64()),
-        pa.array(line, type=pa.int32()),
-        pa.array(keys, type=pa.binary()),
-        list_column(mixed.reshape(-1).view(np.int64), np.full(len(rows), bands)),
-        list_column(flat.view(np.int64), counts),
-    ]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "line", "key", "bands", "shingles"])
+    bands_of = list_column(mixed.reshape(-1).view(np.int64), np.full(len(rows), bands))
+    return _batch(zip(*rows, strict=True), keys, bands_of, list_column(flat.view(np.int64), counts))
+
+
+def _batch(places, keys, bands: pa.ListArray, shingles: pa.ListArray) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    columns = [pa.array(c, type=t) for c, t in zip(places, types, strict=True)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(keys, type=pa.binary()), bands, shingles], names=[*PLACE, "key", "bands", "shingles"])
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -173,15 +244,20 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """One row per paragraph that has a near or exact copy elsewhere.
 
-    ``doc_id``, ``text_hash``, ``line`` (from 0), ``class_id`` (equal for all
-    copies) and ``removed`` (false for the occurrence that stays).
+    ``doc_id``, ``text_hash``, ``line`` (from 0), ``lines`` (how many), ``class_id``
+    (equal for all copies) and ``removed`` (false for the occurrence that stays).
     """
     folder = new_run_dir(docs.sparkSession, "paragraphs")
     found = write_table(signatures(docs, min_words, shingle_words, band_count(similarity)), f"{folder}/signatures")
+    signed = F.size("bands") > 0
     # A node is one distinct paragraph. Its number is unique and stays fixed once written.
     nodes = write_table(
         found.groupBy("key")
-        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        .agg(
+            F.min(F.when(signed, F.struct(*PLACE))).alias("first"),
+            F.count(F.lit(1)).alias("copies"),
+            F.first(F.when(signed, F.col("bands")), ignorenulls=True).alias("bands"),
+        )
         .withColumn("node", F.monotonically_increasing_id()),
         f"{folder}/nodes",
     )
@@ -197,7 +273,7 @@ def repeated_paragraphs(
     firsts = nodes.join(near, "node", "left_semi").select("node", "first")
     is_first = F.struct(*PLACE) == F.col("first")
     shingles = write_table(
-        found.join(firsts, is_first).select("node", "shingles").dropDuplicates(["node"]),
+        found.where(signed).drop("bands").join(firsts, is_first).select("node", "shingles").dropDuplicates(["node"]),
         f"{folder}/shingles",
     )
     stars = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
@@ -231,6 +307,7 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
     gone = (
         repeated_paragraphs(docs, **options)
         .where("removed")
+        .withColumn("line", F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)))
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("line").alias("_gone"))
     )

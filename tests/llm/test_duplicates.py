@@ -80,6 +80,37 @@ def test_repeated_passages(documents):
         assert (kept.get(doc) or "") == "\n".join(left)
 
 
+def test_passage_in_short_lines_between_different_neighbours(documents):
+    def lines(seed, n):
+        tokens = words(seed, 10 * n)
+        return [" ".join(tokens[i : i + 10]) for i in range(0, 10 * n, 10)]
+
+    rows, shared = [], set()
+    for seed in range(40, 60):
+        passage = lines(seed, 6)
+        shared.update(passage)
+        rows += [(10 * seed + i, "\n".join([*lines(1000 * seed + i, i), *passage, *lines(2000 * seed + i, 5 - i)])) for i in range(1, 5)]
+        rows.append((10 * seed + 5, "\n\n".join(["Title", *passage, "End"])))
+    kept = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
+    for doc, text in rows:
+        left = [t for t in text.split("\n") if t and (doc % 10 == 1 or t not in shared)]
+        assert [t for t in kept[doc].split("\n") if t] == left
+
+
+def test_near_copies_in_short_lines(documents):
+    tokens = words(50, 130)
+    texts = [edited(tokens, *places) for places in ((), (20,))]
+    rows = [(i, "\n".join(" ".join(t[k : k + 13]) for k in range(0, 130, 13))) for i, t in enumerate(texts)]
+    kept = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
+    assert kept[0] == rows[0][1] and "new20" not in kept.get(1, "")
+
+
+def test_lines_that_repeat_at_once_stay_whole_once(documents):
+    rows = [(1, "\n".join(["one two three four"] * 12)), (2, "\n".join(f"line {i} of a list" for i in range(30)))]
+    kept = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
+    assert kept == dict(rows)
+
+
 def test_texts_that_share_an_id(documents):
     one, two, three = (" ".join(words(i, 60)) for i in (31, 32, 33))
     rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (5, three)]
