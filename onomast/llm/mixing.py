@@ -1,13 +1,14 @@
 """Interleaving sources so that a reader meets them in target proportions at every point.
 
-Each source's documents are cut into blocks. With ``a`` of every ``period``
-slots due to a source, its block ``j`` may not come before slot
-``floor(j * period / a)`` and must come before slot ``ceil((j + 1) * period / a)``.
-Serving the eligible block with the earliest deadline meets all of these
-windows, so after any number of slots no source is a whole block away from its
-target, until the first source runs out; the others then go on in their own
-proportions. The schedule repeats after one period, so it is worked out once
-for that many slots, and each document finds its slot by arithmetic.
+Each source's documents are cut into blocks. With the share ``w`` of all slots due
+to a source, its block ``j`` may not come before slot ``floor(j / w)`` and must
+come before slot ``ceil((j + 1) / w)``. Serving the eligible block with the
+earliest deadline meets all of these windows, so after any number of slots no
+source is a whole block away from its target, until the first source runs out.
+From there the others are held to their own proportions in the same way. The
+schedule covers the whole run, in exact arithmetic, so no error adds up. One task
+works it out, in a few microseconds for each block and with one entry in memory
+for each source.
 
 * No document is dropped or repeated; a null source is a source of its own.
 * Rows that share a document id share a slot, and the smallest source counts.
@@ -18,47 +19,64 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onomast.llm.arrow import map_arrow
 from onomast.operators.ranking import row_number_by
+from onomast.session import new_run_dir, write_table
 
 BLOCK_DOCUMENTS = 16
-PERIOD = 1000
+BATCH_SLOTS = 100_000
 
 
-def shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole slots per period for each weight, at least one each, by largest remainder.
+def schedule(weights: list[float], blocks: list[int]) -> Iterator[int]:
+    """Which source each slot serves, until all ``blocks`` of every source are served.
 
-    The period grows to ten slots for each source where there are that many.
+    Sources without a weight come after all others, in equal shares.
     """
-    if not weights:
-        return []
-    period = max(period, 10 * len(weights))
-    free = period - len(weights)
-    exact = [w / sum(weights) * free for w in weights]
-    slots = [1 + math.floor(x) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: (math.floor(exact[i]) - exact[i], i))[: period - sum(slots)]:
-        slots[i] += 1
-    return slots
-
-
-def schedule(slots: list[int]) -> list[int]:
-    """Which source each slot of one period serves."""
-    period = sum(slots)
-    waiting = [(0, i, 0) for i in range(len(slots))]  # release, source, block
-    heapq.heapify(waiting)
-    ready, order = [], []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // slots[i]), i, j))
-        _, i, j = heapq.heappop(ready)
-        order.append(i)
-        if j + 1 < slots[i]:
-            heapq.heappush(waiting, ((j + 1) * period // slots[i], i, j + 1))
-    return order
+    left = list(blocks)
+    while any(left):
+        due = {i: Fraction(weights[i]) for i, n in enumerate(left) if n and weights[i] > 0} or {i: Fraction(1) for i, n in enumerate(left) if n}
+        scale = math.lcm(*(w.denominator for w in due.values()))
+        share = {i: int(w * scale) for i, w in due.items()}
+        total = sum(share.values())
+        waiting = [(0, i, 0) for i in share]  # release, source, block
+        ready: list[tuple[int, int, int]] = []
+        for now in count():
+            while waiting and waiting[0][0] <= now:
+                _, i, j = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(j + 1) * total // share[i]), i, j))
+            _, i, j = heapq.heappop(ready)
+            yield i
+            left[i] -= 1
+            if not left[i]:
+                break
+            heapq.heappush(waiting, ((j + 1) * total // share[i], i, j + 1))
+
+
+def _plan(docs: DataFrame, weights: list[float], blocks: list[int]) -> DataFrame:
+    """The ``slot`` of every source's (``number``) every ``block``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            served = [0] * len(blocks)
+            slots = enumerate(schedule(weights, blocks))
+            while part := list(islice(slots, BATCH_SLOTS)):
+                rows = []
+                for slot, i in part:
+                    rows.append((i, served[i], slot))
+                    served[i] += 1
+                columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64()), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["number", "block", "slot"])
+
+    once = docs.sparkSession.range(0, 1, 1, 1)
+    return write_table(map_arrow(once, run, "number int, block long, slot long"), f"{new_run_dir(docs.sparkSession, 'mixing')}/plan")
 
 
 def interleave(
@@ -66,9 +84,8 @@ def interleave(
 ) -> DataFrame:
     """``doc_id``, ``source``, its ``block`` and the ``slot`` in which that block is served.
 
-    ``weights`` gives each source's target; a source that it lacks gets none of
-    the guaranteed slots' weight but still one slot a period. By default a
-    source's target is its number of documents to the power ``flatten``. The
+    ``weights`` gives each source's target; a source that it lacks comes after
+    all others. By default a source's target is its number of documents to the power ``flatten``. The
     list of sources, with one count each, is held by the submitting program.
     """
     spark = docs.sparkSession
@@ -76,31 +93,24 @@ def interleave(
     sizes = sorted(ids.groupBy("source").count().collect(), key=lambda r: (r["source"] is not None, r["source"]))
     names = [r["source"] for r in sizes]
     targets = [r["count"] ** flatten if weights is None else weights.get(r["source"], 0.0) for r in sizes]
-    if sizes and not sum(targets):
-        targets = [1.0] * len(sizes)
-    slots = shares(targets)
-    turns: dict[int, int] = {}
-    plan = []
-    for slot, i in enumerate(schedule(slots)):
-        plan.append((i, turns.get(i, 0), slot))
-        turns[i] = turns.get(i, 0) + 1
-    known = spark.createDataFrame([(i, n, slots[i]) for i, n in enumerate(names)], "number int, name string, share int")
-    plan = spark.createDataFrame(plan, "number int, turn long, offset long")
+    plan = _plan(docs, targets, [-(-r["count"] // block) for r in sizes])
+    known = spark.createDataFrame(list(enumerate(names)), "number int, name string")
     numbered = ids.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     numbered = row_number_by(numbered, ["number"], [F.xxhash64("doc_id"), "doc_id"], "place")
     placed = numbered.withColumn("block", F.floor((F.col("place") - 1) / block))
-    placed = placed.withColumn("turn", F.col("block") % F.col("share")).join(F.broadcast(plan), ["number", "turn"])
-    slot = F.floor(F.col("block") / F.col("share")) * sum(slots) + F.col("offset")
-    return placed.select("doc_id", "source", "block", slot.alias("slot"))
+    return placed.join(plan, ["number", "block"]).select("doc_id", "source", "block", "slot")
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The same rows, in files whose order, read one after the other, follows the schedule."""
+def in_mixed_order(docs: DataFrame, column: str | None = None, **options) -> DataFrame:
+    """The same rows, in files whose order, read one after the other, follows the schedule.
+
+    Each row's slot is added as ``column``, if that is given.
+    """
     slots = interleave(docs, **options).select(F.col("doc_id").alias("_doc"), F.col("slot").alias("_slot"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         docs.join(slots, F.col("doc_id").eqNullSafe(F.col("_doc")))
         .repartitionByRange(n, "_slot", "doc_id")
         .sortWithinPartitions("_slot", "doc_id")
-        .select(*docs.columns)
+        .select(*docs.columns, *([F.col("_slot").alias(column)] if column else []))
     )

@@ -1,10 +1,11 @@
 """Chat formatting, source mixing and vector search. All turns and vectors are made up for the tests."""
 
 import hashlib
+from itertools import islice
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -35,14 +36,21 @@ def test_conversation_digests(spark):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.floats(0.01, 100), min_size=1, max_size=12))
+@given(st.lists(st.floats(0.0001, 100), min_size=1, max_size=12))
+@example([0.5, 0.3, 0.15, 0.05])
+@example([1.0, 0.0001])
 def test_schedule_stays_within_one_block_of_its_targets(weights):
-    slots = mixing.shares(weights, 60)
-    order = mixing.schedule(slots)
-    assert [order.count(i) for i in range(len(slots))] == slots
-    served = np.cumsum(np.eye(len(slots))[order], axis=0)
-    due = np.outer(np.arange(1, len(order) + 1), slots) / len(order)
-    assert np.abs(served - due).max() < 1
+    n = 20_000
+    order = list(islice(mixing.schedule(weights, [n] * len(weights)), n))
+    served = np.cumsum(np.eye(len(weights))[order], axis=0)
+    due = np.outer(np.arange(1, n + 1), np.array(weights) / sum(weights))
+    assert np.abs(served - due).max() < 1 + 1e-6
+
+
+def test_schedule_serves_every_block_once():
+    order = list(mixing.schedule([3.0, 1.0, 0.0, 1.0], [30, 40, 5, 0]))
+    assert [order.count(i) for i in range(4)] == [30, 40, 5, 0]
+    assert order[-5:] == [2] * 5 and order[:40].count(0) == 30
 
 
 def test_every_document_gets_one_slot(spark):
