@@ -1,17 +1,20 @@
 """Main text of web pages, by templates deduced from the pages of each host.
 
 The tags that lay out a page (with their class names and the tags around them)
-are its tokens. Tokens with the same occurrence vector over a host's pages form
-an equivalence class; a class is valid when it holds both ends of its elements,
-and valid classes nest into the host's template. Its elements get a role from
-what they are called and from what they hold: menus, adverts and the like are
-skipped, and the article is the slot that is left. A host whose pages name no
-article gets the innermost element with most of the text that differs from page
-to page.
-
-Occurrence vectors are never built. Each token keeps the sum, over its pages, of
-its count times a hash of the page; equal vectors have equal sums. So a host
-with any number of pages costs one row per token, summed up before the shuffle.
+are its tokens. Pages of a host with the same tokens have one layout, and each
+layout gets a template of its own, however many others the host has. Blocks of
+text are tokens too. One that occurs on just the pages that its element occurs on
+forms an equivalence class with it and belongs to the template: it is dropped,
+inside the article as well. That takes at least ``SEVERAL`` pages that are not all
+copies of one.
+
+Menus, adverts and the like are also skipped by what they are called. The article
+is the element called so. A layout that names none gets the innermost element with
+most of the text that differs from page to page.
+
+Occurrence vectors are never built. Each layout token keeps the sum, over its pages,
+of its count times a hash of the page; equal vectors have equal sums. A block only
+occurs where its element does, so equal numbers of pages mean the same pages.
 
 * Null and empty pages have an empty text, as have pages without an article's text.
 * Repeated rows are extracted alike, whatever their host; extra columns are ignored.
@@ -50,8 +53,8 @@ SKIPPED_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice popup promo related replies reply respond search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
-# Tokens on fewer than one in so many of a host's pages are left out of its template.
-RAREST = 10
+# Pages that a text must repeat on to belong to a template.
+SEVERAL = 3
 MODULUS = (1 << 61) - 1
 
 
@@ -68,8 +71,18 @@ def _element(parent: int, tag: str, attributes: str) -> tuple[int, str]:
     return token, "main" if tag in ARTICLE_TAGS or "main" in words or "article" in words else ""
 
 
+@lru_cache(maxsize=50_000)
+def _block(tag: str, attributes: str) -> str:
+    """What a block inside a layout element is called."""
+    return re.sub(r"\d{3,}", "#", " ".join([tag, *sorted("".join(x) for x in _NAMED.findall(attributes))]).lower())
+
+
+def _hash(*parts: object) -> int:
+    return xxhash.xxh64_intdigest(" ".join(map(str, parts)).encode("utf-8", "surrogatepass")) >> 3
+
+
 def walk(page: str) -> Iterator[tuple[str, object, str]]:
-    """The page's layout as events: open (token, name's role), close (token), text and break."""
+    """The page's layout as events: open (token, name's role), close (token), text and break (the opened block's name)."""
     page = _SILENT.sub(" ", page)
     stack: list[tuple[str, int]] = []
     at = 0
@@ -92,7 +105,7 @@ def walk(page: str) -> Iterator[tuple[str, object, str]]:
                     if name == tag:
                         break
         elif tag in BLOCK:
-            yield "break", None, ""
+            yield "break", "" if found[1] else _block(tag, found[3]), ""
         elif tag == "br":
             yield "text", " ", ""
     if at < len(page):
@@ -101,18 +114,47 @@ def walk(page: str) -> Iterator[tuple[str, object, str]]:
         yield "close", stack.pop()[1], "implied"
 
 
+def text_blocks(events: list[tuple[str, object, str]]) -> Iterator[tuple[int, int, str]]:
+    """Event number, block token and text of each block of text, in order; the number is that of the event that ends it."""
+    stack, name, held = [0], "", []
+    for at, (kind, value, _) in enumerate([*events, ("break", "", "")]):
+        if kind == "text":
+            held.append(html.unescape(value))
+            continue
+        text = " ".join("".join(held).split())
+        if text:
+            yield at, _hash(stack[-1], name), text
+        held.clear()
+        name = value if kind == "break" else ""
+        if kind == "open":
+            stack.append(value)
+        elif kind == "close":
+            stack.pop()
+
+
+def layout_of(events: list[tuple[str, object, str]]) -> int:
+    """Equal for pages with the same layout tokens."""
+    return _hash(*sorted({value for kind, value, _ in events if kind == "open"}))
+
+
 def _token_counts(pages: DataFrame) -> DataFrame:
-    """Per host and token: pages, occurrence sums of both ends, role, parent, and how much text it holds and whether that varies."""
-    names = ["host", "token", "parent", "role", "pages", "opened", "closed", "length", "low", "high"]
+    """Per host, layout and token: pages, occurrence sums of both ends, role, parent, and how much text it holds and whether that varies.
+
+    Blocks have the role ``block``, and their texts the role ``text``; what varies of a text is the page around it.
+    """
+    names = ["host", "layout", "token", "parent", "role", "pages", "opened", "closed", "length", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, int], list] = {}
+            sums: dict[tuple[str, int, int], list] = {}
+            seen: dict[tuple[str, int], int] = defaultdict(int)
             for key, host, page in zip(*(batch.column(c).to_pylist() for c in ("key", "host", "html")), strict=True):
                 mark = xxhash.xxh64_intdigest(str(key)) % MODULUS
                 opened, closed, texts = defaultdict(int), defaultdict(int), defaultdict(list)
                 facts, stack = {0: (0, "")}, [0]
-                for kind, value, role in walk(page):
+                events = list(walk(page))
+                layout = layout_of(events)
+                for kind, value, role in events:
                     if kind == "open":
                         facts.setdefault(value, (stack[-1], role))
                         opened[value] += 1
@@ -122,30 +164,44 @@ def _token_counts(pages: DataFrame) -> DataFrame:
                         stack.pop()
                     elif kind == "text":
                         texts[stack[-1]].append(value)
+                blocks = [(block, text) for _, block, text in text_blocks(events)]
+                whole = _hash(*[text for _, text in blocks])
+                for block, text in blocks:
+                    facts.setdefault(block, (0, "block"))
+                    facts.setdefault(_hash(block, text), (block, "text"))
                 for token, (parent, role) in facts.items():
                     text = "".join(texts[token])
-                    digest = xxhash.xxh64_intdigest(text) >> 1
-                    row = sums.setdefault((host, token), [parent, role, 0, 0, 0, 0, digest, digest])
+                    digest = whole if role == "text" else _hash(text)
+                    row = sums.setdefault((host, layout, token), [parent, role, 0, 0, 0, 0, digest, digest])
                     row[2] += 1
                     row[3] = (row[3] + mark * (opened[token] if token else 1)) % MODULUS
                     row[4] = (row[4] + mark * closed[token]) % MODULUS
                     row[5] += len(text)
                     row[6], row[7] = min(row[6], digest), max(row[7], digest)
-            rows = [(*key, *row) for key, row in sums.items()]
+                    seen[host, token] += 1
+            # A text that is missing here on a page with its block cannot belong to a template.
+            rows = [(*key, *row) for key, row in sums.items() if row[1] != "text" or seen[key[0], key[2]] == seen[key[0], row[0]]]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
-    schema = "host string, token long, parent long, role string, pages long, opened long, closed long, length long, low long, high long"
+    schema = "host string, layout long, token long, parent long, role string, pages long, opened long, closed long, length long, low long, high long"
     total = lambda c: F.pmod(F.sum(F.col(c).cast("decimal(38,0)")), F.lit(MODULUS)).cast("long").alias(c)
     return (
         map_arrow(pages, run, schema)
-        .groupBy("host", "token")
+        .groupBy("host", "layout", "token")
         .agg(F.min("parent").alias("parent"), F.min("role").alias("role"), F.sum("pages").alias("pages"), total("opened"), total("closed"), F.sum("length").alias("length"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
 
 def deduce(tokens: list[dict]) -> tuple[list[int], list[int]]:
-    """A host's template: tokens of elements to skip, and of those that hold the article."""
+    """A layout's template: texts to drop, and the element that holds the article if none is called so.
+
+    ``pages``, ``low`` and ``high`` cover all layouts of the host.
+    """
+    fixed = [t["token"] for t in tokens if t["role"] == "text"]
+    tokens = [t for t in tokens if t["role"] != "text"]
+    if any(t["role"] == "main" for t in tokens):
+        return fixed, []
     valid = {t["token"]: t for t in tokens if t["token"] and t["opened"] == t["closed"]}
     everywhere = next((t["opened"] for t in tokens if t["token"] == 0), None)
 
@@ -157,10 +213,6 @@ def deduce(tokens: list[dict]) -> tuple[list[int], list[int]]:
             parent = valid[parent]["parent"]
         return False
 
-    skip = [t for t, x in valid.items() if x["role"] == "skip"]
-    main = [t for t, x in valid.items() if x["role"] == "main" and not inside(t, ("skip", "main"))]
-    if main:
-        return skip, main
     # No element is named as the article. Text that is the same on all of several pages belongs to the template.
     free = {t: x for t, x in valid.items() if x["role"] != "skip" and not inside(t, ("skip",))}
     own = {t: x["length"] if x["low"] != x["high"] or x["pages"] == 1 else 0 for t, x in free.items()}
@@ -174,55 +226,49 @@ def deduce(tokens: list[dict]) -> tuple[list[int], list[int]]:
     # Of the elements that every page has once, the innermost with most of the text.
     root = {t: n for t, n in held.items() if free[t]["opened"] == everywhere and n > 0}
     rich = [t for t, n in root.items() if 2 * n > sum(own.values())]
-    return skip, sorted(rich, key=lambda t: (held[t], t))[:1]
+    return fixed, sorted(rich, key=lambda t: (held[t], t))[:1]
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` with the tokens that its template skips (``skip``) and that hold its articles (``main``)."""
+    """``host`` and ``layout`` with the texts that the template drops (``skip``) and the element that holds its articles (``main``)."""
     counts = write_table(_token_counts(pages), f"{new_run_dir(pages.sparkSession, 'pages')}/tokens")
-    hosts = counts.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    # At most RAREST times as many tokens as a page has: a bounded list for each host.
-    common = counts.join(hosts, "host").where(F.col("pages") * RAREST >= F.col("all_pages"))
+    whole = counts.groupBy("host", "token").agg(
+        F.min("parent").alias("parent"), F.min("role").alias("role"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    blocks = whole.where("role = 'block'").select("host", F.col("token").alias("parent"), F.col("pages").alias("block_pages"))
+    texts = whole.where((F.col("role") == "text") & (F.col("pages") >= SEVERAL) & (F.col("low") != F.col("high")))
+    fixed = texts.join(blocks, ["host", "parent"]).where("pages = block_pages").select(*[c for c in whole.columns if c != "parent" and c != "role"])
+    known = whole.where("role NOT IN ('block', 'text')").select(*fixed.columns).unionByName(fixed)
+    # All pages of a layout have all its tokens: a list no longer than a page.
     kept = ["token", "parent", "role", "pages", "opened", "closed", "length", "low", "high"]
-    listed = common.groupBy("host").agg(F.collect_list(F.struct(*kept)).alias("tokens"))
+    listed = counts.drop("pages", "low", "high").join(known, ["host", "token"]).groupBy("host", "layout").agg(F.collect_list(F.struct(*kept)).alias("tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [deduce(tokens) for tokens in batch.column("tokens").to_pylist()]
             columns = [pa.array([f[k] for f in found], type=pa.list_(pa.int64())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], names=["host", "skip", "main"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), *columns], names=["host", "layout", "skip", "main"])
 
-    return map_arrow(listed, run, "host string, skip array<long>, main array<long>")
+    found = map_arrow(listed, run, "host string, layout long, skip array<long>, main array<long>")
+    return found.where("size(skip) + size(main) > 0")
 
 
 def main_text(page: str, skip: frozenset, main: frozenset) -> str:
     """The text blocks of a page's article, joined by blank lines."""
     events = list(walk(page))
-    # A page that strays from its host's template is read by its own names.
     named = any(kind == "open" and role == "main" for kind, _, role in events)
     framed = not named and any(kind == "open" and value in main for kind, value, _ in events)
-    blocks, held = [], []
+    texts = {at: text for at, block, text in text_blocks(events) if not skip or _hash(block, text) not in skip}
+    blocks: list[str] = []
     stack: list[tuple[bool, bool]] = [(not named and not framed, False)]
-
-    def close() -> None:
-        text = " ".join("".join(held).split())
-        if text:
-            blocks.append(text)
-        held.clear()
-
-    for kind, value, role in events:
-        if kind == "text":
-            wanted, skipped = stack[-1]
-            if wanted and not skipped:
-                held.append(html.unescape(value))
-            continue
-        close()
+    for at, (kind, value, role) in enumerate([*events, ("break", "", "")]):
+        wanted, skipped = stack[-1]
+        if at in texts and wanted and not skipped:
+            blocks.append(texts[at])
         if kind == "open":
-            wanted, skipped = stack[-1]
-            stack.append((wanted or role == "main" or value in main, skipped or role == "skip" or value in skip))
+            stack.append((wanted or role == "main" or value in main, skipped or role == "skip"))
         elif kind == "close":
             stack.pop()
-    close()
     return "\n\n".join(blocks)
 
 
@@ -239,5 +285,11 @@ def extract(pages: DataFrame) -> DataFrame:
             columns = [batch.column("key"), batch.column("url"), pa.array(texts, type=pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([len(t) for t in texts], type=pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    joined = read.join(known, "host", "left").select(F.col("key").cast("long"), "url", "html", "skip", "main")
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = [layout_of(list(walk(page))) for page in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, type=pa.int64())], names=[*batch.schema.names, "layout"])
+
+    laid_out = map_arrow(read.withColumn("key", F.col("key").cast("long")), placed, "key long, url string, host string, html string, layout long")
+    joined = laid_out.join(known, ["host", "layout"], "left").select("key", "url", "html", "skip", "main")
     return map_arrow(joined, run, "page_id long, url string, text string, n_chars long")

@@ -88,3 +88,22 @@ def test_page_texts(spark):
     want = {1: "Head & more\n\nOne two three\n\nFour", 2: "", 3: ""} | {10 + i: f"Text {i} of a page\n\nMore {i}" for i in range(5)}
     assert {k: v for k, v in got.items() if k != 4} == want and len(got) == len(rows)
     assert pages.extract(table.limit(0)).count() == 0
+
+
+def test_text_that_repeats_inside_articles_goes(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story {0}</p><p class='box'>Call us now</p><div class='x7'>Send a letter</div><p>All rights kept</p></article></body>"
+    rows = [(i, f"http://c.org/{i}", page.format(i)) for i in range(4)]
+    # Copies of one page say nothing about what repeats.
+    rows += [(10 + i, f"http://d.org/{i}", page.format(1)) for i in range(4)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Title 1\n\nStory 1\n\nCall us now\n\nSend a letter\n\nAll rights kept"
+    assert got == {i: f"Title {i}\n\nStory {i}" for i in range(4)} | {10 + i: whole for i in range(4)}
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    rows = []
+    for layout in range(12):
+        page = f"<body><div class='m{layout}'>Home {{1}}</div><div class='t{layout}'><p>Text {{0}} of a page</p><p>More {{0}}</p></div></body>"
+        rows += [(10 * layout + i, f"http://e.org/{layout}/{i}", page.format(i, "ab"[i % 2])) for i in range(5)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i % 10} of a page\n\nMore {i % 10}" for i, _, _ in rows}
