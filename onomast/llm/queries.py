@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm import bpe, mixing, mtree, pages, paragraphs, simhash, toxicity, urls, vptree
+from onomast.llm import bpe, codes, infilling, language, mixing, mtree, pages, paragraphs, simhash, toxicity, urls, vptree
 from onomast.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -62,3 +62,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of what they decode to."""
     rank_path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     return bpe.token_digests(read_table(spark, folder, "documents"), rank_path)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for training on filling in its middle."""
+    return infilling.digests(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, with a third of the documents held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    return language.held_out_languages(read_table(spark, folder, "documents"), held_out)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector compressed to one code for each of its 16 parts."""
+    return codes.codes_and_errors(read_table(spark, folder, "embeddings"))
