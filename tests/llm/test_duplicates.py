@@ -51,10 +51,12 @@ def test_near_duplicate_groups(documents, empty):
 def brute_classes(rows):
     found = []
     for doc, text in rows:
-        for line, content in enumerate((text or "").split("\n")):
+        start = 0
+        for content in (text or "").split("\n"):
             tokens = content.lower().split()
             if len(tokens) >= paragraphs.MIN_WORDS:
-                found.append(((doc, line), {tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4)}))
+                found.append(((doc, start), {tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4)}))
+            start += len(tokens)
     group = list(range(len(found)))
     for _ in found:
         for i, (_, a) in enumerate(found):
@@ -68,16 +70,17 @@ def test_repeated_passages(documents):
     rows = [(i, f"Intro {i}\n" + " ".join(edited(base, *range(i, i * 3)))) for i in range(1, 14)]
     rows += [(20, " ".join(base)), (21, " ".join(base).upper()), (22, None), (23, ""), (24, "short\nshort"), (25, " ".join(words(3, 90)))]
     got = {}
-    found = paragraphs.repeated_paragraphs(documents(rows)).collect()
+    every = paragraphs.repeated_paragraphs(documents(rows)).collect()
+    found = [r for r in every if r.kind == "paragraph"]
     for r in found:
-        got.setdefault(r.class_id, set()).add((r.doc_id, r.line))
+        got.setdefault(r.class_id, set()).add((r.doc_id, r.start))
     assert set(map(frozenset, got.values())) == brute_classes(rows)
     assert sum(not r.removed for r in found) == len(got)
-    gone = {(r.doc_id, r.line) for r in found if r.removed}
+    gone = {(r.doc_id, r.start + i) for r in every if r.removed for i in range(r.words)}
     kept = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
     for doc, text in rows:
-        left = [t for n, t in enumerate((text or "").split("\n")) if (doc, n) not in gone]
-        assert (kept.get(doc) or "") == "\n".join(left)
+        left = [w for n, w in enumerate((text or "").split()) if (doc, n) not in gone]
+        assert (kept.get(doc) or "").split() == left
 
 
 def test_passage_in_short_lines_between_different_neighbours(documents):
@@ -97,6 +100,47 @@ def test_passage_in_short_lines_between_different_neighbours(documents):
         assert [t for t in kept[doc].split("\n") if t] == left
 
 
+def brute_repeats(rows, length):
+    """Words (document, number) of passages of at least ``length`` words that a smaller document id has too."""
+    seen, gone = set(), set()
+    for doc, text in sorted(rows):
+        tokens = text.lower().split()
+        windows = [tuple(tokens[i : i + length]) for i in range(len(tokens) - length + 1)]
+        gone.update((doc, i + k) for i, w in enumerate(windows) if w in seen for k in range(length))
+        seen.update(windows)
+    return gone
+
+
+def test_passages_inside_lines_and_across_line_breaks(documents):
+    rows = []
+    for n in range(30):
+        passage = words(3000 + n, 51 + n)
+        for copy in range(3):
+            before, after = words(4000 + 10 * n + copy, 20 + 7 * n % 50), words(5000 + 10 * n + copy, 20 + 11 * n % 60)
+            # In one line, with other line breaks, and in upper case at the end of a line.
+            every = 10**6 if copy != 1 else 9 + n % 5
+            tokens = [*before, *(w.upper() if copy == 2 else w for w in passage), *after]
+            rows.append((100 * copy + n, "".join(w + ("\n" if i % every == every - 1 else " ") for i, w in enumerate(tokens))))
+    rows.append((500, " ".join([*words(9000, 30), *words(3010, 61)[:50], *words(9001, 30)])))
+    kept = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
+    gone = brute_repeats(rows, paragraphs.PASSAGE_WORDS)
+    assert len({doc for doc, _ in gone}) == 60
+    for doc, text in rows:
+        assert kept.get(doc, "").split() == [w for i, w in enumerate(text.split()) if (doc, i) not in gone]
+    classes = {}
+    for r in paragraphs.repeated_paragraphs(documents(rows)).where("kind = 'passage'").collect():
+        classes.setdefault(r.class_id, set()).add(r.doc_id)
+    assert sorted(map(sorted, classes.values())) == [[n, 100 + n, 200 + n] for n in range(30)]
+
+
+def test_text_left_between_removed_words():
+    text = " a  b\nc d e\n\nf g "
+    assert paragraphs.without_words(text, [2], [5]) == " a  b\n\nf g "
+    assert paragraphs.without_words(text, [0, 1, 4], [1, 3, 5]) == "d\n\nf g "
+    assert paragraphs.without_words(text, [5], [7]) == " a  b\nc d e "
+    assert paragraphs.without_words(text, [0], [7]) == ""
+
+
 def test_near_copies_in_short_lines(documents):
     tokens = words(50, 130)
     texts = [edited(tokens, *places) for places in ((), (20,))]
