@@ -385,9 +385,12 @@ def _copies(around: DataFrame, counts: DataFrame, passage_words: int) -> DataFra
     whole = _merged(ranges.distinct(), line).groupBy(*line, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     overlaps = F.col("of_doc").eqNullSafe(F.col("doc_id")) & (F.col("of_hash") == F.col("text_hash")) & (F.col("end") - F.col("shift") > F.col("start"))
     whole = whole.withColumn("words", F.col("end") - F.col("start")).where((F.col("words") >= passage_words) & ~overlaps)
-    # A seed at a passage's edge may be missing in its first occurrence, and so lead to a later one too.
-    earliest = F.min(F.struct("of_doc", "of_hash", (F.col("start") - F.col("shift")).alias("of_start")))
-    return whole.groupBy(*PLACE).agg(earliest.alias("of")).select(*PLACE, "of.*")
+    copies = whole.select(*PLACE, "end", F.struct("of_doc", "of_hash", (F.col("start") - F.col("shift")).alias("of_start")).alias("of"))
+    # A seed at a passage's edge may be missing in its first occurrence, and so lead to a part of a later one.
+    before = Window.partitionBy(*DOC).orderBy("start", F.desc("end"), "of").rowsBetween(Window.unboundedPreceding, -1)
+    copies = copies.withColumn("around", F.max(F.struct("end", "of")).over(before))
+    part = (F.col("around.end") >= F.col("end")) & (F.col("around.of") < F.col("of"))
+    return copies.where(~F.coalesce(part, F.lit(False))).select(*PLACE, "of.*")
 
 
 def _copied_passages(copies: DataFrame) -> DataFrame:
