@@ -72,9 +72,9 @@ def with_lookup_key(df: DataFrame, name_column: str, settings: Settings = DEFAUL
     return df.withColumn(key, normalize_lookup(F.col(name_column), settings.first_token_only))
 
 
-def join_entries(df: DataFrame, dictionary: DataFrame, key: str = "name_key") -> DataFrame:
-    """Left-join each row's key to its dictionary entry (prefixed ``entry_``)."""
-    entries = dictionary.select(
+def entry_columns(dictionary: DataFrame, key: str = "name_key") -> DataFrame:
+    """Dictionary entries as scoring reads them: the key and columns prefixed ``entry_``."""
+    return dictionary.select(
         F.col("name_key").alias(key),
         F.col("label").alias("entry_label"),
         F.col("confidence").alias("entry_confidence"),
@@ -83,7 +83,11 @@ def join_entries(df: DataFrame, dictionary: DataFrame, key: str = "name_key") ->
         F.col("female_score").alias("entry_female"),
         F.col("both_score").alias("entry_both"),
     )
-    return df.join(entries, key, "left")
+
+
+def join_entries(df: DataFrame, dictionary: DataFrame, key: str = "name_key") -> DataFrame:
+    """Left-join each row's key to its dictionary entry (prefixed ``entry_``)."""
+    return df.join(entry_columns(dictionary, key), key, "left")
 
 
 def match_kind(min_confidence: Column | float = DEFAULT.min_confidence) -> Column:
@@ -160,12 +164,21 @@ def predict_keys(
     Adds ``route``, ``p_male``, ``p_female``, ``p_both``, ``label``,
     ``confidence`` and the entry's ``entry_source``.
     """
+    return _routed(join_entries(df, dictionary, key), model, settings, key)
+
+
+def _routed(joined: DataFrame, model, settings: Settings, key: str = "name_key") -> DataFrame:
     model = model or HashModel()
-    j = join_entries(df, dictionary, key)
-    j = model.score(j, key=key, needed=needs_model(settings.min_confidence, key))
+    j = model.score(joined, key=key, needed=needs_model(settings.min_confidence, key))
     return j.withColumns(route_columns(key, settings)).drop("model_male", "model_female", "model_both")
 
 
+def blend_weak_entries(dictionary: DataFrame, model=None, settings: Settings = DEFAULT) -> DataFrame:
+    """Route and label the weak entries from their own scores, without looking them up again."""
+    weak = entry_columns(dictionary).filter(F.col("entry_confidence") < settings.min_confidence)
+    return _routed(weak, model, settings)
+
+
 def prediction_record(df: DataFrame, input_col: str = "input_name", key: str = "name_key") -> list[Column]:
     """The nine-field prediction record from routed rows."""
     notes = (

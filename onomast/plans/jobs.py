@@ -25,6 +25,7 @@ from onomast.operators import features as FT
 from onomast.operators import model as M
 from onomast.operators import sampling as SP
 from onomast.operators import scoring as S
+from onomast.operators import spelling as SL
 from onomast.plans import training as TR
 from onomast.plans.bundle import Bundle, load_bundle, save_bundle
 from onomast.session import new_run_dir, read_table, spread, write_table
@@ -350,9 +351,7 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_probabilities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Blended probabilities and decision for every weak dictionary entry."""
-    dictionary = _dictionary_lazy(spark, data_dir, settings)
-    weak = dictionary.filter(F.col("confidence") < settings.min_confidence).select("name_key")
-    routed = S.predict_keys(weak, dictionary, S.HashModel(), settings)
+    routed = S.blend_weak_entries(_dictionary_lazy(spark, data_dir, settings), S.HashModel(), settings)
     return routed.select(
         "name_key",
         F.col("p_male").alias("male_probability"),
@@ -399,6 +398,14 @@ def route_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.route_summary_by_country(enriched)
 
 
+def misspelled_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """For each user-table key without an entry, the best entry one typing error away."""
+    key = T.normalize_lookup(F.col("full_name"), settings.first_token_only).alias("name_key")
+    keys = _read(spark, data_dir, "contact_records").select(key).filter(F.col("name_key") != "")
+    counted = keys.groupBy("name_key").agg(F.count(F.lit(1)).alias("records"))
+    return SL.misspelled_names(counted, _dictionary(spark, data_dir, settings))
+
+
 def disputed_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Dictionary names whose stored label most reviewers contradict."""
     evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings)

@@ -77,7 +77,8 @@ class Settings:
     # that never settles; a few dozen steps are usual.
     max_iter: int = 200
     tolerance: float = 1e-3
-    # Training rows per partition during the fit.
+    # Training rows per partition during the fit: at least and at most, as far as there are cores and rows.
+    least_rows_per_fit_partition: int = 12_500
     rows_per_fit_partition: int = 50_000
     # "rows" balances classes by row counts, "weight" by summed evidence weight.
     class_weight_mode: str = "rows"
