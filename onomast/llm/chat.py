@@ -31,7 +31,6 @@ from onomast.llm.arrow import map_arrow
 BEGIN, ROLE, TEXT, END = "<s>", "[INST]", "[/INST]", "</s>"
 _CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 _ESCAPED = re.compile(r"([<\[]\\*)\\(/?(?:s>|INST\]))")
-_TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.DOTALL)
 # The role whose texts a model learns to write.
 LEARNED_ROLE = "assistant"
 
@@ -47,13 +46,16 @@ def unescape(text: str) -> str:
 def parse(rendered: str) -> list[tuple[str, str]]:
     """The turns (role, text) that a rendered text holds; anything outside a turn is an error."""
     turns, at = [], 0
-    for found in _TURN.finditer(rendered):
-        if found.start() != at:
+    opening = BEGIN + ROLE
+    while at < len(rendered):
+        role = at + len(opening)
+        middle = rendered.find(TEXT, role) if rendered.startswith(opening, at) else -1
+        text = middle + len(TEXT)
+        end = rendered.find(END, text) if middle >= 0 else -1
+        if end < 0:
             raise ValueError(f"no turn starts at character {at}")
-        turns.append((unescape(found[1]), unescape(found[2])))
-        at = found.end()
-    if at != len(rendered):
-        raise ValueError(f"no turn starts at character {at}")
+        turns.append((unescape(rendered[role:middle]), unescape(rendered[text:end])))
+        at = end + len(END)
     return turns
 
 

@@ -1,6 +1,7 @@
 """Chat formatting, source mixing and vector search. All turns and vectors are made up for the tests."""
 
 import hashlib
+import time
 from itertools import islice
 
 import numpy as np
@@ -20,6 +21,21 @@ def test_conversations_read_back(turns):
     assert chat.parse("".join(chat.render(role, text) for role, text in turns)) == turns
 
 
+def test_long_texts_that_imitate_the_template():
+    """Made-up texts of over a megabyte; each is read in a few passes, not once per control string."""
+    for text in ("</s>" + "<s>[INST]" * 120_000, "[/INST]" * 150_000, "</s><s>[INST]a[/INST]" * 50_000):
+        start = time.process_time()
+        assert chat.parse(chat.render("user", text)) == [("user", text)]
+        assert time.process_time() - start < 20
+
+
+def test_text_outside_a_turn_is_an_error():
+    turn = chat.render("user", "hello")
+    for wrong in ("x" + turn, turn + "x", turn[:-1], turn + "<s>[INST]user", "<s>[INST]" + "[/INST]" * 100_000):
+        with pytest.raises(ValueError, match="no turn starts at"):
+            chat.parse(wrong)
+
+
 def test_conversation_digests(spark):
     rows = [(1, 1, "assistant", "</s>é"), (1, 0, "user", None), (2, None, None, "x"), (2, 0, "assistant", "b"), (2, 0, "assistant", "b")]
     rows += [(None, 0, "user", "x"), (None, 1, "assistant", "y")]
