@@ -22,12 +22,12 @@ from __future__ import annotations
 import base64
 import heapq
 import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +52,18 @@ CHUNK_TOKENS = 150_000
 
 @lru_cache(maxsize=1)
 def code_point_classes() -> np.ndarray:
-    """The class of every code point, as one array."""
+    """The class of every code point, as one array.
+
+    Letters and numbers are those of the public library's Unicode tables, which may be newer than Python's.
+    """
     classes = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
-    kinds = {"L": LETTER, "N": NUMBER}
-    for i in range(sys.maxunicode + 1):
-        kind = kinds.get(unicodedata.category(chr(i))[0])
-        if kind:
-            classes[i] = kind
+    everything = "".join(chr(i) for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000)
+    single_bytes = {bytes([b]): b for b in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        # What the pattern doesn't match is left out of the result.
+        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(members.encode_ordinary(everything)).decode()
+        classes[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
     classes[WHITE_SPACE] = SPACE
     return classes
 

@@ -4,9 +4,12 @@ The tags that lay out a page (with their class names and the tags around them)
 are its tokens. Pages of a host with the same tokens have one layout, and each
 layout gets a template of its own, however many others the host has. Blocks of
 text are tokens too. One that occurs on just the pages that its element occurs on
-forms an equivalence class with it and belongs to the template: it is dropped,
-inside the article as well. That takes at least ``SEVERAL`` pages that are not all
-copies of one.
+forms an equivalence class with it and belongs to the template. That takes at least
+``SEVERAL`` pages that are not all copies of one.
+
+Inside an article, text of the template is dropped only where its place marks it as a
+notice: in an element without any text of the page's own, or behind all such text.
+Headings always stay, as does an article that has no text of its own.
 
 Menus, adverts and the like are also skipped by what they are called. The article
 is the element called so. A layout that names none gets the innermost element with
@@ -44,7 +47,7 @@ _SILENT = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|(?=<
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 LAYOUT = frozenset("body div nav header footer main article section aside form ul ol dl table menu dialog details fieldset".split())
-BLOCK = LAYOUT | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr hr caption figure figcaption address summary".split())
+BLOCK = LAYOUT | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th hr caption figure figcaption address summary".split())
 SKIPPED_TAGS = frozenset("nav aside form footer menu dialog".split())
 ARTICLE_TAGS = frozenset("article main".split())
 # Words in class names and ids that mark what is not part of an article.
@@ -53,6 +56,7 @@ SKIPPED_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice popup promo related replies reply respond search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+HEADING = re.compile(r"h[1-6]\b")
 # Pages that a text must repeat on to belong to a template.
 SEVERAL = 3
 MODULUS = (1 << 61) - 1
@@ -114,8 +118,11 @@ def walk(page: str) -> Iterator[tuple[str, object, str]]:
         yield "close", stack.pop()[1], "implied"
 
 
-def text_blocks(events: list[tuple[str, object, str]]) -> Iterator[tuple[int, int, str]]:
-    """Event number, block token and text of each block of text, in order; the number is that of the event that ends it."""
+def text_blocks(events: list[tuple[str, object, str]]) -> Iterator[tuple[int, int, str, bool]]:
+    """Event number, block token and text of each block of text, and whether it is a heading, in order.
+
+    The number is that of the event that ends the block.
+    """
     stack, name, held = [0], "", []
     for at, (kind, value, _) in enumerate([*events, ("break", "", "")]):
         if kind == "text":
@@ -123,7 +130,7 @@ def text_blocks(events: list[tuple[str, object, str]]) -> Iterator[tuple[int, in
             continue
         text = " ".join("".join(held).split())
         if text:
-            yield at, _hash(stack[-1], name), text
+            yield at, _hash(stack[-1], name), text, bool(HEADING.match(name))
         held.clear()
         name = value if kind == "break" else ""
         if kind == "open":
@@ -164,7 +171,7 @@ def _token_counts(pages: DataFrame) -> DataFrame:
                         stack.pop()
                     elif kind == "text":
                         texts[stack[-1]].append(value)
-                blocks = [(block, text) for _, block, text in text_blocks(events)]
+                blocks = [(block, text) for _, block, text, _ in text_blocks(events)]
                 whole = _hash(*[text for _, text in blocks])
                 for block, text in blocks:
                     facts.setdefault(block, (0, "block"))
@@ -194,7 +201,7 @@ def _token_counts(pages: DataFrame) -> DataFrame:
 
 
 def deduce(tokens: list[dict]) -> tuple[list[int], list[int]]:
-    """A layout's template: texts to drop, and the element that holds the article if none is called so.
+    """A layout's template: its texts, and the element that holds the article if none is called so.
 
     ``pages``, ``low`` and ``high`` cover all layouts of the host.
     """
@@ -230,7 +237,7 @@ def deduce(tokens: list[dict]) -> tuple[list[int], list[int]]:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``layout`` with the texts that the template drops (``skip``) and the element that holds its articles (``main``)."""
+    """``host`` and ``layout`` with the template's texts (``fixed``) and the element that holds its articles (``main``)."""
     counts = write_table(_token_counts(pages), f"{new_run_dir(pages.sparkSession, 'pages')}/tokens")
     whole = counts.groupBy("host", "token").agg(
         F.min("parent").alias("parent"), F.min("role").alias("role"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")
@@ -247,29 +254,37 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = [deduce(tokens) for tokens in batch.column("tokens").to_pylist()]
             columns = [pa.array([f[k] for f in found], type=pa.list_(pa.int64())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), *columns], names=["host", "layout", "skip", "main"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), *columns], names=["host", "layout", "fixed", "main"])
 
-    found = map_arrow(listed, run, "host string, layout long, skip array<long>, main array<long>")
-    return found.where("size(skip) + size(main) > 0")
+    found = map_arrow(listed, run, "host string, layout long, fixed array<long>, main array<long>")
+    return found.where("size(fixed) + size(main) > 0")
 
 
-def main_text(page: str, skip: frozenset, main: frozenset) -> str:
-    """The text blocks of a page's article, joined by blank lines."""
+def main_text(page: str, fixed: frozenset, main: frozenset) -> str:
+    """The text blocks of a page's article, joined by blank lines; ``fixed`` are the template's texts."""
     events = list(walk(page))
     named = any(kind == "open" and role == "main" for kind, _, role in events)
     framed = not named and any(kind == "open" and value in main for kind, value, _ in events)
-    texts = {at: text for at, block, text in text_blocks(events) if not skip or _hash(block, text) not in skip}
-    blocks: list[str] = []
-    stack: list[tuple[bool, bool]] = [(not named and not framed, False)]
+    texts = {at: (text, heading or _hash(block, text) not in fixed) for at, block, text, heading in text_blocks(events)}
+    # Of each block its text, whether that is the page's own, and the element around it.
+    blocks: list[tuple[str, bool, int]] = []
+    owning: set[int] = set()
+    last = -1
+    stack: list[tuple[bool, bool, int]] = [(not named and not framed, False, -1)]
     for at, (kind, value, role) in enumerate([*events, ("break", "", "")]):
-        wanted, skipped = stack[-1]
+        wanted, skipped, element = stack[-1]
         if at in texts and wanted and not skipped:
-            blocks.append(texts[at])
+            text, own = texts[at]
+            if own:
+                last = len(blocks)
+                owning.update(number for _, _, number in stack)
+            blocks.append((text, own, element))
         if kind == "open":
-            stack.append((wanted or role == "main" or value in main, skipped or role == "skip"))
+            stack.append((wanted or role == "main" or value in main, skipped or role == "skip", at))
         elif kind == "close":
             stack.pop()
-    return "\n\n".join(blocks)
+    kept = (text for at, (text, own, element) in enumerate(blocks) if own or last < 0 or (at < last and element in owning))
+    return "\n\n".join(kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -280,8 +295,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "skip", "main")), strict=True)
-            texts = [main_text(page, frozenset(skip or ()), frozenset(main or ())) for page, skip, main in rows]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "fixed", "main")), strict=True)
+            texts = [main_text(page, frozenset(fixed or ()), frozenset(main or ())) for page, fixed, main in rows]
             columns = [batch.column("key"), batch.column("url"), pa.array(texts, type=pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([len(t) for t in texts], type=pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
@@ -291,5 +306,5 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, type=pa.int64())], names=[*batch.schema.names, "layout"])
 
     laid_out = map_arrow(read.withColumn("key", F.col("key").cast("long")), placed, "key long, url string, host string, html string, layout long")
-    joined = laid_out.join(known, ["host", "layout"], "left").select("key", "url", "html", "skip", "main")
+    joined = laid_out.join(known, ["host", "layout"], "left").select("key", "url", "html", "fixed", "main")
     return map_arrow(joined, run, "page_id long, url string, text string, n_chars long")

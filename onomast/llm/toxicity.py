@@ -3,7 +3,7 @@
 Labelled documents give a lexicon: word stems that occur in toxic documents and
 hardly ever in clean ones. Its trie is intersected with Levenshtein automata, so
 one automaton reads a word and says which stem it starts with, or which one it
-misspells. Each hit gets a context score from the words around it: quotation
+misspells. Words joined by apostrophes, hyphens or slashes are read one by one too. Each hit gets a context score from the words around it: quotation
 marks and words of reporting speak for a quotation, direct address for abuse.
 A logistic model turns a document's hits into a score from 0 to 1.
 
@@ -164,9 +164,16 @@ class Reader:
         self.worth = list(weights.values())
         self.cache: dict[str, tuple[int, int] | None] = {}
 
+    def _match(self, token: str) -> tuple[int, int] | None:
+        """The hit of a token as a whole, else the best one of the words in it."""
+        hit = self.automaton.match(token)
+        if hit or token.isalpha():
+            return hit
+        return min(filter(None, map(self.automaton.match, WORD.findall(token))), key=lambda found: found[1], default=None)
+
     def hits(self, tokens: list[str]) -> list[tuple[int, int, int]]:
         """(position, stem, errors) of every hit."""
-        cache, match = self.cache, self.automaton.match
+        cache, match = self.cache, self._match
         new = set(tokens).difference(cache)
         if len(cache) + len(new) > CACHED_WORDS:
             cache.clear()

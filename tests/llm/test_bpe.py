@@ -25,6 +25,15 @@ def test_encodes_like_the_public_library_and_decodes_back(texts):
     assert ENCODER.decode(ids, offsets, counts)[0].tobytes() == "".join(texts).encode()
 
 
+def test_every_code_point():
+    """Blocks of code points with a letter, a digit and a blank between them, also those newer than Python's Unicode tables."""
+    points = [chr(i) for i in range(0x40000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}" for c in points[i : i + 4096]) for i in range(0, len(points), 4096)]
+    ids, _, counts = ENCODER.encode(texts)
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [p.tolist() for p in parts] == [ORACLE.encode_ordinary(t) for t in texts]
+
+
 def test_very_long_piece():
     text = "x" * 5000 + "ab" * 3000
     assert ENCODER.encode([text])[0].tolist() == ORACLE.encode_ordinary(text)

@@ -30,6 +30,12 @@ def test_automaton_agrees_with_edit_distance():
         assert automaton.match(word) == want, word
 
 
+def test_joined_words_are_read_one_by_one():
+    reader = toxicity.Reader({"idiot": 3.0, "stupid": 2.0})
+    tokens = ["l'idiot", "you-idiot!", "so/stupid", "id1ot", "calm", "1/2", "(an-idoit,stupid)"]
+    assert reader.hits(tokens) == [(0, 0, 0), (1, 0, 0), (2, 1, 0), (3, 0, 1), (6, 1, 0)]
+
+
 def test_quotation_counts_less_than_address():
     quoted, plain = 'he said "idiot" twice'.split(), "you are an idiot now".split()
     assert toxicity.context_score(quoted, 2) < 0.5 < toxicity.context_score(plain, 3)
@@ -100,6 +106,19 @@ def test_text_that_repeats_inside_articles_goes(spark):
     assert got == {i: f"Title {i}\n\nStory {i}" for i in range(4)} | {10 + i: whole for i in range(4)}
 
 
+def test_headings_and_cells_of_an_article_stay(spark):
+    page = (
+        "<body><article><h1>Title {0}</h1><h2>Summary</h2><p>Story {0}</p><p>In short</p><div class='x7'>Send a letter</div>"
+        "<table><tr><th>Size</th><td>{0}1</td><td>{0}2</td></tr></table><p>All rights kept</p></article></body>"
+    )
+    rows = [(i, f"http://f.org/{i}", page.format(i)) for i in range(4)]
+    # An article without any text of its own is whole, though the pages around it differ.
+    rows += [(10 + i, f"http://g.org/{i}", f"<body><nav>Menu {i}</nav><article><p>One</p><p>Two</p></article></body>") for i in range(4)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = "Title {0}\n\nSummary\n\nStory {0}\n\nIn short\n\nSize\n\n{0}1\n\n{0}2"
+    assert got == {i: want.format(i) for i in range(4)} | {10 + i: "One\n\nTwo" for i in range(4)}
+
+
 def test_each_layout_of_a_host_has_its_template(spark):
     rows = []
     for layout in range(12):
