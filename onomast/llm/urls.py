@@ -4,7 +4,8 @@ Rules come first: a rule names a host and the start of a path, fits the host and
 all its subdomains, and the longest fitting rule decides. Addresses without a
 rule are judged by gradient-boosted trees over lexical features (lengths, path
 depth, digit ratio, character entropy, parameter count and statistics of the
-host's ending), trained from labelled addresses.
+host's ending), trained from labelled addresses. An ending's statistics count hosts,
+and leave out the host of the address that the trees learn from.
 
 Everything runs as SQL expressions and MLlib on the JVM.
 
@@ -83,23 +84,27 @@ def judge(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     if not sizes.get(0) or not sizes.get(1):
         only = "block" if sizes.get(1) else "allow"
         return urls.select("key", "host", "path", F.lit(only).alias("verdict"))
+    hosts = labelled.groupBy("host").agg(F.avg("blocked").alias("host_blocked"))
     endings = (
-        labelled.groupBy(F.substring_index("host", ".", -1).alias("ending"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("bad"))
-        .select("ending", F.log1p("n").alias("ending_known"), ((F.col("bad") + 1) / (F.col("n") + 2)).alias("ending_blocked"))
+        hosts.groupBy(F.substring_index("host", ".", -1).alias("ending"))
+        .agg(F.count(F.lit(1)).alias("ending_hosts"), F.sum("host_blocked").alias("ending_bad"))
     )
 
     def assembled(rows: DataFrame) -> DataFrame:
-        rows = lexical_features(rows).join(endings, "ending", "left").fillna({"ending_known": 0.0, "ending_blocked": 0.5})
+        """Rows with ``host_blocked`` belong to a labelled host, which their ending's statistics leave out."""
+        rows = lexical_features(rows).join(endings, "ending", "left")
+        others = F.coalesce(F.col("ending_hosts") - F.col("host_blocked").isNotNull().cast("int"), F.lit(0))
+        bad = F.coalesce(F.col("ending_bad") - F.coalesce("host_blocked", F.lit(0.0)), F.lit(0.0))
+        rows = rows.withColumns({"ending_known": F.log1p(others), "ending_blocked": (bad + 1) / (others + 2)})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
     share = min(1.0, MAX_LABELLED / sum(sizes.values()))
     drawn = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1e6)
-    examples = assembled(drawn).select("features", F.col("blocked").cast("double").alias("label")).coalesce(4)
+    examples = assembled(drawn.join(hosts, "host")).select("features", F.col("blocked").cast("double").alias("label")).coalesce(4)
     trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=42, cacheNodeIds=False)
     model = trees.fit(examples)
     verdict = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
-    return model.transform(assembled(urls)).select("key", "host", "path", verdict.alias("verdict"))
+    return model.transform(assembled(urls.withColumn("host_blocked", F.lit(None).cast("double")))).select("key", "host", "path", verdict.alias("verdict"))
 
 
 def verdicts(pages: DataFrame, block: list[str], allow: list[str], key: str = "page_id") -> DataFrame:

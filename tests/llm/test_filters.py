@@ -79,6 +79,20 @@ def test_url_verdicts(spark):
     assert urls.verdicts(table.limit(0), ["net/"], []).count() == 0
 
 
+def test_trees_judge_hosts_that_they_never_saw(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(1200):
+        bad, host = i % 2, f"{rng.choice(['shop', 'blog', 'info'])}{i // 4}.{rng.choice(['com', 'org'])}"
+        path = "/" + "".join(rng.choices("0123456789abcdef", k=30)) + "?a=1&b=2&c=3" if bad else "/" + "/".join(rng.choices(["news", "sport", "city"], k=2))
+        rows.append((i, f"http://{host}{path}", host, path.split("?")[0], bad))
+    table = spark.createDataFrame(rows, "key long, url string, host string, path string, blocked int")
+    held_out = "xxhash64(host) % 3 = 0"
+    got = urls.judge(table.where(held_out).drop("blocked"), table.where(f"NOT {held_out}").drop("key")).collect()
+    assert len(got) > 200
+    assert sum((r.verdict == "block") == bool(rows[r.key][4]) for r in got) > 0.95 * len(got)
+
+
 ARTICLE = (
     "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Menu</a></nav><article><h1>Head &amp; more</h1>"
     "<p><b>One\n two<br>three<p>Four</p></article><div class='comments'>First!</div><footer>End</footer></body></html>"
