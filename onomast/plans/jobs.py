@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from onomast.functions import text as T
 from onomast.functions.decisions import decide_label as decide_rule
 from onomast.functions.decisions import argmax_label, hash_probabilities
+from onomast.operators import calibration as C
 from onomast.operators import dictionary as D
 from onomast.operators import evaluation as E
 from onomast.operators import evidence as V
@@ -26,6 +27,7 @@ from onomast.operators import model as M
 from onomast.operators import sampling as SP
 from onomast.operators import scoring as S
 from onomast.operators import spelling as SL
+from onomast.operators import usage as U
 from onomast.plans import training as TR
 from onomast.plans.bundle import Bundle, load_bundle, save_bundle
 from onomast.session import new_run_dir, read_table, spread, write_table
@@ -406,6 +408,19 @@ def misspelled_names(spark: SparkSession, data_dir: str, settings: Settings = DE
     return SL.misspelled_names(counted, _dictionary(spark, data_dir, settings))
 
 
+def country_differences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Names whose evidence from one country gives another label than the dictionary."""
+    dictionary, profiles, _ = build_dictionary_tables(spark, data_dir, settings, "country_differences")
+    return U.country_differences(U.evidence_with("code", *_inputs(spark, data_dir), profiles, settings), dictionary, settings)
+
+
+def label_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Names whose label changed over the years, and the year of the change."""
+    label_files, file_rows = _inputs(spark, data_dir)
+    profiles = write_table(FL.file_profiles(label_files, file_rows, settings), f"{new_run_dir(spark, 'label_shifts')}/file_profiles")
+    return U.label_shifts(U.evidence_with("year", label_files, file_rows, profiles, settings), settings)
+
+
 def disputed_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Dictionary names whose stored label most reviewers contradict."""
     evaluation = E.evaluation_set(_read(spark, data_dir, "gold_labels"), settings)
@@ -421,6 +436,11 @@ def _scored_evaluation(spark: SparkSession, data_dir: str, settings: Settings =
     return E.score_evaluation(evaluation, _dictionary(spark, data_dir, settings), S.HashModel(), settings)
 
 
+def calibrated_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of labels that reviewers confirm, for every confidence that the hybrid gives."""
+    return C.calibrated_confidence(_scored_evaluation(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense confusion counts for the model and the hybrid."""
     return E.confusion_matrix(_scored_evaluation(spark, data_dir))
