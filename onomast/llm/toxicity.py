@@ -221,13 +221,14 @@ def _stem_counts(examples: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = (Counter(), Counter())
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                counts[toxic].update(_document_stems(text))
-            stems = list(counts[0].keys() | counts[1].keys())
-            columns = [pa.array(stems, type=pa.string())]
-            columns += [pa.array([counts[k][s] for s in stems], type=pa.int64()) for k in (1, 0)]
-            yield pa.RecordBatch.from_arrays(columns, names=["stem", "toxic", "clean"])
+            for part in slices_by_size(batch, "text", CHUNK_BYTES):
+                counts = (Counter(), Counter())
+                for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
+                    counts[toxic].update(_document_stems(text))
+                stems = list(counts[0].keys() | counts[1].keys())
+                columns = [pa.array(stems, type=pa.string())]
+                columns += [pa.array([counts[k][s] for s in stems], type=pa.int64()) for k in (1, 0)]
+                yield pa.RecordBatch.from_arrays(columns, names=["stem", "toxic", "clean"])
 
     found = map_arrow(examples.select("text", "toxic"), run, "stem string, toxic long, clean long")
     return found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
