@@ -57,13 +57,14 @@ def code_point_classes() -> np.ndarray:
     Letters and numbers are those of the public library's Unicode tables, which may be newer than Python's.
     """
     classes = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
-    everything = "".join(chr(i) for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000)
     single_bytes = {bytes([b]): b for b in range(256)}
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         # What the pattern doesn't match is left out of the result.
         members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-        found = bytes(members.encode_ordinary(everything)).decode()
-        classes[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
+        for start in range(0, sys.maxunicode + 1, 1 << 14):
+            block = "".join(chr(i) for i in range(start, start + (1 << 14)) if not 0xD800 <= i < 0xE000)
+            found = bytes(members.encode_ordinary(block)).decode()
+            classes[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
     classes[WHITE_SPACE] = SPACE
     return classes
 

@@ -47,7 +47,7 @@ QUOTES = "\"'“”„«»‘’‹›"
 REPORTING = frozenset("said says wrote called word term quote quoted quoting sagte schrieb wort zitat dijo escribió palabra cita dit écrit mot citation".split())
 ADDRESS = frozenset("you your you're du dich dein ihr tú tu te eres toi vous ton".split())
 WORD = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 CHUNK_BYTES = 2_000_000
 # Where the model's weights start from: few labels move them little.
 PRIOR = np.array([-5.0, 0.7, 0.9, 0.3, 1.0])
