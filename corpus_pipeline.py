@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of the input tables) and returns a table;
 ``run`` writes each stage's result as Parquet and hands it, read back, to the
-next. All stages but the last return the columns of ``documents``.
+next. All stages but the last return the columns of ``documents``; mixing adds
+each document's ``slot``.
 """
 
 from __future__ import annotations
@@ -33,16 +34,20 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in an order that holds every source to its target share throughout."""
-    return mixing.in_mixed_order(docs)
+    """Documents in an order that holds every source to its target share throughout, with their ``slot`` in it."""
+    return mixing.in_mixed_order(docs.drop("slot"), "slot")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids and offsets of every document, with its ``slot`` in the mixed order, by which the rows are ranged.
 
     A reader of several files meets them in any order, so the slot is kept to restore it.
+    Documents that come without slots are mixed first.
     """
-    ordered = mixing.in_mixed_order(docs.drop("slot"), "slot")
+    if "slot" not in docs.columns:
+        docs = mix_sources(spark, docs, sf_dir)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = docs.repartitionByRange(n, "slot", "doc_id").sortWithinPartitions("slot", "doc_id")
     return bpe.encode(ordered, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), keep=("doc_id", "slot"))
 
 
