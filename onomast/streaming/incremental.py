@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from onomast.operators.dictionary import resolve_scores
 from onomast.operators.evidence import score_sums
-from onomast.session import checkpoint_dir, path_exists
+from onomast.session import broadcast_if_small, checkpoint_dir, path_exists
 from onomast.settings import DEFAULT, Settings
 from onomast.sources.files import file_profiles
 from onomast.sources.scan import classified_lines
@@ -108,8 +108,10 @@ def fold(
     folded = _read_versioned(spark, f"{state}/lines", done.version, LINES_SCHEMA)
     fresh = landed.select(*LINE_COLUMNS).distinct()
     fresh = fresh.join(folded.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    _write_version(_at(fresh, version), f"{state}/lines", version)
+    # At least one file per core: the text work below reads them back, and a file is read by one task.
+    parts = max(spark.sparkContext.defaultParallelism, landed.rdd.getNumPartitions())
+    _write_version(fresh.repartition(parts), f"{state}/lines", version)
+    fresh = spark.read.schema(LINES_SCHEMA).parquet(f"{state}/lines/version={version}")
 
     # First lines: the minimum over old and new lines, per file.
     old_first = _read_versioned(spark, f"{state}/first", done.version, FIRST_SCHEMA).filter(
@@ -142,6 +144,8 @@ def fold(
     known = _read_versioned(spark, f"{state}/profiles", done.version, schema_text(profile_table))
     known = known.filter(F.col("version") == done.version).drop("version")
     changed = changed.union(profile_table.subtract(known).select("file_name")).distinct().checkpoint(eager=True)
+    # Joined by a shuffle, all lines of a file would meet in one task, and so would the text work on them.
+    changed = broadcast_if_small(changed, changed.count(), settings.broadcast_row_limit)
 
     old_evidence = _read_versioned(spark, f"{state}/evidence", done.version, EVIDENCE_SCHEMA).filter(
         F.col("version") == done.version

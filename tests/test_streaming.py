@@ -102,3 +102,18 @@ def test_enrich_stream_writes_each_record_once(spark, small):
     assert streamed.select("record_id").distinct().count() == records.count()
     diff = streamed.select(*batch.columns).exceptAll(batch)
     assert diff.count() == 0
+
+
+def test_the_lines_of_one_file_are_read_by_several_tasks(spark, two_files, monkeypatch):
+    files, _, day = two_files
+    rows = [("a.csv", 1, ["name", "gender"], day[0])] + [("a.csv", i, [f"ann{i}", "f"], day[0]) for i in range(2, 400)]
+    tasks = []
+    evidence = INC._evidence
+
+    def spy(lines, *rest):
+        tasks.append(lines.select(F.spark_partition_id().alias("task")).distinct().count())
+        return evidence(lines, *rest)
+
+    monkeypatch.setattr(INC, "_evidence", spy)
+    INC.upsert_run(spark, new_run_dir(spark, "test_tasks"), files, spark.createDataFrame(rows, ROWS_SCHEMA), day[0])
+    assert max(tasks) > 1
