@@ -117,3 +117,11 @@ def test_the_lines_of_one_file_are_read_by_several_tasks(spark, two_files, monke
     monkeypatch.setattr(INC, "_evidence", spy)
     INC.upsert_run(spark, new_run_dir(spark, "test_tasks"), files, spark.createDataFrame(rows, ROWS_SCHEMA), day[0])
     assert max(tasks) > 1
+
+
+def test_small_files_of_lines_share_a_batch(spark, two_files, tmp_path):
+    files, rows, _ = two_files
+    state = str(tmp_path / "state")
+    rows.repartition(3).write.parquet(str(tmp_path / "rows"))
+    _same(ST.dictionary_stream(spark, state, files, str(tmp_path / "rows")), D.build_dictionary(files, rows))
+    assert INC.latest_commit(spark, state).version == 1
