@@ -125,3 +125,12 @@ def test_small_files_of_lines_share_a_batch(spark, two_files, tmp_path):
     rows.repartition(3).write.parquet(str(tmp_path / "rows"))
     _same(ST.dictionary_stream(spark, state, files, str(tmp_path / "rows")), D.build_dictionary(files, rows))
     assert INC.latest_commit(spark, state).version == 1
+
+
+def test_small_files_of_records_share_a_batch(spark, two_files, tmp_path):
+    files, rows, _ = two_files
+    dictionary = D.build_dictionary(files, rows).checkpoint(eager=True)
+    records = spark.range(40).select(F.col("id").alias("record_id"), F.lit("Ann").alias("full_name"))
+    records.repartition(4).write.parquet(str(tmp_path / "records"))
+    ST.enrich_stream(spark, str(tmp_path / "records"), "full_name", dictionary, S.HashModel(), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "batches").glob("batch_id=*"))) == 1
