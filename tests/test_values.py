@@ -2,6 +2,7 @@
 
 import pytest
 
+from onomast.functions.text import DASH_RUN
 from onomast.operators import dictionary as D
 from onomast.operators import evaluation as E
 from onomast.operators import evidence as V
@@ -62,6 +63,16 @@ def test_scan_pads_short_lines_and_drops_long_ones(spark):
     assert _rows(V.approx_keys_per_file(SC.classified_lines(listed, rows))) == [("a.csv", 2)]
 
 
+def test_each_line_is_cleaned_once(spark):
+    files = spark.createDataFrame([("a.csv", b"name,gender\n")], "file_name string, head binary")
+    rows = [("a.csv", 1, ["name", "gender"]), ("a.csv", 2, ["Zo\u00eb", "F"]), ("a.csv", 3, ["--", "F"])]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, fields array<string>")
+    found = SC.valid_observations(files, lines)
+    assert [(r.name_key, r.label) for r in found.collect()] == [("zo\u00eb", "female")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(DASH_RUN) == 1
+
+
 def test_provenance(spark):
     rows = [("a", "ann", "female", 1.0, 1), ("b", "ann", "male", 1.0, 2), ("b", "bo", "male", 1.0, 2)]
     assert _rows(V.source_provenance(spark.createDataFrame(rows, OBSERVED))) == [("ann", 3, "Both"), ("bo", 2, "WGND")]
