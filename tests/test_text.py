@@ -39,6 +39,18 @@ def test_name_keys(spark):
         assert (row.ingest, row.lookup) == (ingest, lookup), raw
 
 
+def test_plain_letters_skip_the_cleaning_without_changing_the_key(spark):
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    names = [f"{a}{b}{end}" for a in letters for b in ("", "x", "\u00c9") for end in ("", "\n", " ", " - Lee_2", "\u0301 x")]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    # A hyphen in front is stripped from the key, and sends any name through the whole cleaning.
+    hyphened = F.concat(F.lit("-"), F.col("name"))
+    for first_only in (True, False):
+        for key in (T.normalize_ingest, T.normalize_lookup):
+            rows = df.select("name", key(F.col("name"), first_only).alias("short"), key(hyphened, first_only).alias("whole"))
+            assert rows.where("short <> whole").collect() == []
+
+
 def test_casefold_matches_python_on_letters(spark):
     chars = [
         chr(c)
