@@ -93,3 +93,12 @@ def test_split_name_list(spark):
     df = spark.createDataFrame([("Ana\nBo; Cy,, Ana",), ("   ",), ("a\r\nb;;c,",), ("",)], "t string")
     got = [r.names for r in df.select(T.split_name_list(F.col("t")).alias("names")).collect()]
     assert got == [["Ana", "Bo", "Cy", "Ana"], [], ["a", "b", "c"], []]
+
+
+def test_usual_label_spellings_need_no_cleaning(spark):
+    rows = [(raw, f" {raw}\t", label) for raw, label in T._USUAL_SPELLINGS.items()]
+    found = spark.createDataFrame(rows, "raw string, padded string, label string").select(
+        "label", T.standardize_label(F.col("raw")).alias("as_is"), T.standardize_label(F.col("padded")).alias("cleaned")
+    )
+    assert {"F", "Male", "unisex"} <= set(T._USUAL_SPELLINGS)
+    assert all(r.as_is == r.cleaned == r.label for r in found.collect())
