@@ -19,7 +19,8 @@ a run is retried: new lines are anti-joined against the folded ones.
 When a late line changes a file's first line (and so its header or column
 roles), or the listing changes its profile, that file's evidence is recomputed
 from all of its folded lines, so lines that landed before their file was listed
-count from then on. Every other file only adds the evidence of its new lines.
+count from then on. Every other file, a new one too, only adds the evidence of
+its new lines, so older lines are read again only for files that need it.
 """
 
 from __future__ import annotations
@@ -143,20 +144,23 @@ def fold(
     # A file is redone when its first line or its profile changed. One that is listed only now has a new profile.
     known = _read_versioned(spark, f"{state}/profiles", done.version, schema_text(profile_table))
     known = known.filter(F.col("version") == done.version).drop("version")
-    changed = changed.union(profile_table.subtract(known).select("file_name")).distinct().checkpoint(eager=True)
+    changed = changed.union(profile_table.subtract(known).select("file_name")).distinct()
+    # A file without a first line so far has no older lines that count: its new lines are all that it needs.
+    redone = changed.join(old_first, "file_name", "left_semi").checkpoint(eager=True)
+    redone_files = redone.count()
     # Joined by a shuffle, all lines of a file would meet in one task, and so would the text work on them.
-    changed = broadcast_if_small(changed, changed.count(), settings.broadcast_row_limit)
+    redone = broadcast_if_small(redone, redone_files, settings.broadcast_row_limit)
 
-    old_evidence = _read_versioned(spark, f"{state}/evidence", done.version, EVIDENCE_SCHEMA).filter(
+    kept = _read_versioned(spark, f"{state}/evidence", done.version, EVIDENCE_SCHEMA).filter(
         F.col("version") == done.version
     ).drop("version")
-    kept = old_evidence.join(changed, "file_name", "left_anti")
-    added = _evidence(fresh.join(changed, "file_name", "left_anti"), label_files, profiles, settings)
-    all_lines = _read_versioned(spark, f"{state}/lines", version, LINES_SCHEMA).drop("version")
-    redone = _evidence(all_lines.join(changed, "file_name", "left_semi"), label_files, profiles, settings)
+    lines = fresh
+    if redone_files:
+        kept = kept.join(redone, "file_name", "left_anti")
+        lines = lines.unionByName(folded.drop("version").join(redone, "file_name", "left_semi"))
+    added = _evidence(lines, label_files, profiles, settings)
     evidence = (
         kept.unionByName(added)
-        .unionByName(redone)
         .groupBy("file_name", "name_key")
         .agg(
             F.sum("male_score").alias("male_score"),

@@ -55,6 +55,38 @@ def test_lines_of_a_file_listed_late_count(spark, two_files):
     _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
 
 
+def test_older_lines_are_read_again_only_for_files_that_changed(spark, two_files, monkeypatch):
+    files, rows, day = two_files
+    # Made-up lines: one of a.csv's lines and all of b.csv's, but for a blank one, land on the second day.
+    blank = spark.createDataFrame([("b.csv", 0, [], day[0])], ROWS_SCHEMA)
+    second = (F.col("file_name") == "b.csv") | (F.col("line_no") == 3)
+    rows = rows.withColumn("loaded_at", F.when(second, F.lit(day[1])).otherwise(F.lit(day[0]))).union(blank)
+    read = []
+    evidence = INC._evidence
+
+    def spy(lines, *rest):
+        read.extend(lines.inputFiles())
+        return evidence(lines, *rest)
+
+    state = new_run_dir(spark, "test_new_file")
+    INC.upsert_run(spark, state, files, rows, day[0])
+    monkeypatch.setattr(INC, "_evidence", spy)
+    INC.upsert_run(spark, state, files, rows, day[1])
+    assert read and not [path for path in read if "version=1/" in path]
+    _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
+
+
+def test_a_header_that_lands_late_changes_what_older_lines_say(spark, two_files):
+    files, _, day = two_files
+    # Made-up lines: without the header, the first line passes for data with the columns name and gender.
+    rows = [("a.csv", 2, ["m", "f"], day[0]), ("a.csv", 3, ["f", "m"], day[0]), ("a.csv", 3, ["f", "m"], day[0])]
+    rows = spark.createDataFrame([*rows, ("a.csv", 1, ["gender", "name"], day[1])], ROWS_SCHEMA)
+    state = new_run_dir(spark, "test_late_header")
+    for mark in day:
+        INC.upsert_run(spark, state, files, rows, mark)
+    _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
+
+
 def test_a_run_stopped_before_its_commit_is_repeated(spark, two_files, monkeypatch):
     files, rows, day = two_files
     state = new_run_dir(spark, "test_stopped")
