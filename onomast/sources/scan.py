tolerant_scan: remove repeated lines in many small partitions

Symptom: On large line tables the scan spilled to disk twice, before and after the shuffle that removes repeated lines.
Evidence: Over 20 million lines with a heap of 1500 MB and 6 cores, it spilled 1340 MB: half in the scan's tasks, which first gathered all of their lines in memory though hardly any repeat, half in 12 large partitions after the shuffle.
Fix: Lines are dealt by file and line number first, over the session's shuffle partitions, and collapsed only there.
Effect: at 1 GB of input CPU 483 -> 468 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 872 -> 151 MB; at 6 GB of input CPU 1743 -> 1576 s, shuffle 10.13 -> 10.16 GB, spill 4.79 -> 0.00 GB, read 8.50 -> 8.50 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1107 -> 604 MB; with hot keys, at 1 GB of input CPU 423 -> 383 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 872 -> 151 MB.

@@ -142,10 +142,22 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def deal_by_line(lines: DataFrame) -> DataFrame:
+    """Bring all deliveries of a line into one of many small partitions, where :func:`distinct_lines` needs no shuffle.
+
+    Whole lines hardly ever repeat, so collapsing them before the shuffle as
+    well would only fill the memory of the scan's tasks. The number of
+    partitions is named because adaptive execution would merge them by their
+    compressed size, and lines take several times that in memory.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(partitions, "file_name", "line_no")
+
+
 def tolerant_scan(label_files: DataFrame, file_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Data lines of usable files, padded with nulls to the file's column count."""
     lines = bound_lines(label_files, file_rows, settings).filter(F.col("kind") == KIND_DATA)
-    lines = distinct_lines(lines.select("file_name", "line_no", "width", "fields"))
+    lines = distinct_lines(deal_by_line(lines.select("file_name", "line_no", "width", "fields")))
     pad = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("fields"))
     return lines.select("file_name", "line_no", "width", F.concat(F.col("fields"), pad).alias("values"))
 
