@@ -118,9 +118,14 @@ def fold(
     old_first = _read_versioned(spark, f"{state}/first", done.version, FIRST_SCHEMA).filter(
         F.col("version") == done.version
     )
-    new_first = fresh.filter(F.size("fields") > 0).groupBy("file_name").agg(
-        F.min(F.struct("line_no", "fields")).alias("f")
-    ).select("file_name", F.col("f.line_no").alias("first_line_no"), F.col("f.fields").alias("first_fields"))
+    # Their numbers alone fit a hash aggregation; with the fields beside them, Spark would sort all lines.
+    per_file = fresh.groupBy("file_name").agg(
+        F.min(F.when(F.size("fields") > 0, F.col("line_no"))).alias("line_no"), F.count(F.lit(1)).alias("lines")
+    ).checkpoint(eager=True)
+    new_first = fresh.join(F.broadcast(per_file), ["file_name", "line_no"], "left_semi").filter(F.size("fields") > 0)
+    new_first = new_first.select(
+        "file_name", F.col("line_no").alias("first_line_no"), F.col("fields").alias("first_fields")
+    )
     first = (
         old_first.drop("version")
         .unionByName(new_first)
@@ -180,7 +185,7 @@ def fold(
     dictionary = resolve_scores(scores, settings)
     _write_version(dictionary, f"{state}/dictionary", version)
 
-    count = fresh.count()
+    count = per_file.agg(F.sum("lines")).first()[0] or 0
     commit = spark.createDataFrame([(version, mark, count)], COMMIT_SCHEMA)
     commit.write.mode("overwrite").parquet(f"{state}/commits/version={version}")
     return spark.read.parquet(f"{state}/dictionary/version={version}")

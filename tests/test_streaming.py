@@ -76,6 +76,26 @@ def test_older_lines_are_read_again_only_for_files_that_changed(spark, two_files
     _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
 
 
+def test_first_lines_are_found_without_sorting_all_lines(spark, two_files, monkeypatch):
+    files, rows, day = two_files
+    plans = []
+    write = INC._write_version
+
+    def spy(df, path, version):
+        if path.endswith("/first"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, version)
+
+    monkeypatch.setattr(INC, "_write_version", spy)
+    state = new_run_dir(spark, "test_first_lines")
+    # Made-up lines: a blank one ahead of the header, and the header delivered twice.
+    blank = spark.createDataFrame([("a.csv", 0, [], day[0])], ROWS_SCHEMA)
+    rows = rows.union(blank).union(rows.where("line_no = 1"))
+    INC.upsert_run(spark, state, files, rows)
+    assert len(plans) == 1 and "min(struct(line_no" not in plans[0]
+    _same(INC.current_dictionary(spark, state), D.build_dictionary(files, rows))
+
+
 def test_a_header_that_lands_late_changes_what_older_lines_say(spark, two_files):
     files, _, day = two_files
     # Made-up lines: without the header, the first line passes for data with the columns name and gender.
